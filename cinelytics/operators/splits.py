@@ -39,6 +39,16 @@ def validation_split(ratings: DataFrame, test_percent: int = 20, validation_perc
     return ratings.select("user_id", "movie_id", "rating", "rated_at", split.alias("split"))
 
 
+def hash_split(df: DataFrame, key_col: str, test_percent: int = 20,
+               seed: int = TEST_SEED) -> DataFrame:
+    """Add a 'train'/'test' ``split`` column from the seeded hash of a text key column.
+
+    Rows with equal keys share a split.
+    """
+    bucket = hash_bucket(F.col(key_col), seed)
+    return df.withColumn("split", F.when(bucket < test_percent, "test").otherwise("train"))
+
+
 def split_profile(ratings: DataFrame) -> DataFrame:
     """Rows, distinct users, distinct films and largest rating per split label."""
     return ratings_profile(validation_split(ratings), by="split")
