@@ -8,10 +8,15 @@ from __future__ import annotations
 
 import pytest
 
-from cinelytics.plans import catalog, sql
+from cinelytics.plans import catalog, ingest, sql
 from tests.compare import assert_same_rows, duckdb_rows
 
-JOBS = {name: getattr(catalog, name) for name in sql.names() if hasattr(catalog, name)}
+MODULES = (catalog, ingest)
+JOBS = {name: getattr(mod, name) for name in sql.names() for mod in MODULES if hasattr(mod, name)}
+
+
+def test_every_reference_sql_has_a_job():
+    assert sorted(JOBS) == sql.names()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
