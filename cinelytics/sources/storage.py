@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session, falling back to the
-    folder set with ``SparkContext.setCheckpointDir``.
+    Reads ``spark.checkpoint.dir`` from the session, then the folder set
+    with ``SparkContext.setCheckpointDir``, then the session's warehouse
+    folder, which a cluster also keeps on shared storage.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -26,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             root = current.rsplit("/", 1)[0]
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
