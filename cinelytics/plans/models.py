@@ -95,3 +95,150 @@ def recommend_unseen(spark: SparkSession, data_dir: str, k: int = 5, n: int = 10
         .select("user_id", "movie_id")
     recs = svd.recommend(model, movies, users, n, seen=seen)
     return _titled(recs, movies).select("user_id", "rank", "movie_id", "title", "score")
+
+
+# Embedding models -----------------------------------------------------------
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cinelytics.operators import splits
+
+    return (splits.validation_split(_ratings(spark, data_dir))
+            .filter(F.col("rating").isNotNull()))
+
+
+def _rows(labelled: DataFrame, split: str) -> DataFrame:
+    return labelled.filter(F.col("split") == split).select("user_id", "movie_id", "rating")
+
+
+def evaluate(model, fit_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
+    """Held-out metrics of rounded predictions, with the fit-mean baseline on the same rows.
+
+    Test rows whose user or film has no vector are counted in
+    ``n_unscored`` and left out of every metric.
+    """
+    from cinelytics.operators import embeddings
+
+    mean = fit_rows.agg(F.avg("rating").alias("_mean"))
+    scored = embeddings.predict(model, test_rows, rounded=True).crossJoin(F.broadcast(mean))
+    p, y = F.col("prediction"), F.col("rating")
+    on = p.isNotNull()
+    mse = F.avg((y - p) ** 2)
+    return scored.agg(
+        F.count(p).alias("n_scored"),
+        (F.count(F.lit(1)) - F.count(p)).alias("n_unscored"),
+        F.avg(F.abs(y - p)).alias("mae"),
+        mse.alias("mse"),
+        F.sqrt(mse).alias("rmse"),
+        (F.lit(1.0) - F.try_divide(mse, F.var_pop(F.when(on, y)))).alias("r2"),
+        F.sqrt(F.avg(F.when(on, (y - F.col("_mean")) ** 2))).alias("baseline_rmse"))
+
+
+def _fit(spark: SparkSession, data_dir: str, kind: str, with_validation: bool = False):
+    from cinelytics.operators import embeddings
+
+    labelled = _labelled(spark, data_dir)
+    fit_rows = _rows(labelled, "train")
+    validation = _rows(labelled, "validation") if with_validation else None
+    model = embeddings.fit_embeddings(fit_rows, kind, validation=validation)
+    return model, labelled, fit_rows
+
+
+def fit_dot_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Width-5 user and film vectors whose dot product approximates the rating."""
+    from cinelytics.operators import embeddings
+
+    model, _, _ = _fit(spark, data_dir, "dot")
+    return embeddings.vector_table(model)
+
+
+def fit_neural_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The 128-32-1 dense layers of the neural model; its vectors are saved alongside."""
+    from cinelytics.operators import embeddings
+
+    model, _, _ = _fit(spark, data_dir, "neural")
+    out = model_dir or storage.fresh_dir(spark, "neural-model")
+    storage.publish(spark, embeddings.vector_table(model), f"{out}/vectors")
+    storage.publish(spark, embeddings.layer_table(spark, model), f"{out}/layers")
+    return spark.read.parquet(f"{out}/layers").orderBy("layer")
+
+
+def dot_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the dot model by mini-batch Adam and report held-out metrics."""
+    model, labelled, fit_rows = _fit(spark, data_dir, "dot")
+    return evaluate(model, fit_rows, _rows(labelled, "test"))
+
+
+def neural_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the neural model and report held-out metrics."""
+    model, labelled, fit_rows = _fit(spark, data_dir, "neural")
+    return evaluate(model, fit_rows, _rows(labelled, "test"))
+
+
+def als_dot_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the dot model by ALS at rank 5 and report held-out metrics."""
+    from cinelytics.operators import embeddings
+
+    labelled = _labelled(spark, data_dir)
+    fit_rows = _rows(labelled, "train")
+    model = embeddings.fit_als(fit_rows)
+    return evaluate(model, fit_rows, _rows(labelled, "test"))
+
+
+def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded dot-model predictions for every held-out row, null for unseen ids."""
+    from cinelytics.operators import embeddings
+
+    model, labelled, _ = _fit(spark, data_dir, "dot")
+    return embeddings.predict(model, _rows(labelled, "test"), rounded=True) \
+        .select("user_id", "movie_id", "rating", "prediction")
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-pass losses and exact-match shares of the dot and the neural model."""
+    from cinelytics.operators import embeddings
+
+    frames = []
+    for kind in ("dot", "neural"):
+        model, _, _ = _fit(spark, data_dir, kind, with_validation=True)
+        frames.append(embeddings.history_frame(spark, model))
+    return frames[0].unionByName(frames[1])
+
+
+def dot_model_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` catalogued films for every fitted user by the dot-product score."""
+    from cinelytics.operators import topn
+
+    model, _, _ = _fit(spark, data_dir, "dot")
+    movies = tables.movies(spark, data_dir)
+    ids, vecs = topn.catalogue_vectors(model.movies, movies)
+    recs = topn.top_n_by_dot(model.users, ids, vecs, model.users.select("user_id"), n)
+    return (recs.join(movies.select("movie_id", "title"), "movie_id")
+            .select("user_id", "rank", "movie_id", "title", "score"))
+
+
+def model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score held-out rows with a saved dot model, fitting and saving it first if absent.
+
+    Without ``model_dir`` the model lives under the shared checkpoint folder
+    in a location derived from ``data_dir``, so a rerun on the same data
+    loads it instead of fitting again.
+    """
+    import hashlib
+
+    from cinelytics.operators import embeddings
+    from cinelytics.sources import model_store
+
+    if model_dir is None:
+        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        model_dir = f"{storage.shared_root(spark)}/models/dot-{tag}"
+    labelled = _labelled(spark, data_dir)
+    if model_store.is_saved(spark, model_dir):
+        model = model_store.load_dot_model(spark, model_dir)
+    else:
+        fit_rows = _rows(labelled, "train")
+        model = embeddings.fit_embeddings(fit_rows, "dot",
+                                          validation=_rows(labelled, "validation"))
+        model_store.save_dot_model(spark, model, model_dir)
+        model = model_store.load_dot_model(spark, model_dir)
+    return embeddings.predict(model, _rows(labelled, "test"), rounded=True) \
+        .select("user_id", "movie_id", "rating", "prediction")
