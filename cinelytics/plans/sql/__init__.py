@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+def names(package: str = __name__) -> list[str]:
+    """Names of the jobs that have reference SQL in ``package``."""
+    return sorted(p.name[:-4] for p in resources.files(package).iterdir()
                   if p.name.endswith(".sql"))
 
 
-def load(name: str) -> str:
-    """The reference SQL text for job ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+def load(name: str, package: str = __name__) -> str:
+    """The reference SQL text for job ``name`` in ``package``."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text()

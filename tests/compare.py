@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -37,12 +38,10 @@ def _norm_value(v, digits: int):
         return tuple(_norm_value(x, digits) for x in v)
     if hasattr(v, "item"):
         return _norm_value(v.item(), digits)
-    try:
-        import datetime as dt
-        if isinstance(v, dt.datetime):
-            return _norm_value(pd.Timestamp(v), digits)
-    except Exception:
-        pass
+    if isinstance(v, dt.datetime):
+        return _norm_value(pd.Timestamp(v), digits)
+    if isinstance(v, dt.date):
+        return _norm_value(pd.Timestamp(v.year, v.month, v.day), digits)
     return v
 
 
