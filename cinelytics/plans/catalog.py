@@ -229,3 +229,31 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of mean-based predictors on the test rows."""
     return metrics.baseline_metrics(tables.ratings_log(spark, data_dir))
+
+
+def approx_support_percentile(spark: SparkSession, data_dir: str, q: float = 0.7) -> DataFrame:
+    """Approximate 70th percentile of ratings per film."""
+    from cinelytics.operators import approx
+
+    return approx.approx_support_percentile(stats.movie_stats(tables.read_ratings(spark, data_dir)), q)
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per film."""
+    from cinelytics.operators import approx
+
+    return approx.approx_distinct_raters(tables.read_ratings(spark, data_dir))
+
+
+def approx_ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass profile with estimated distinct counts."""
+    from cinelytics.operators import approx
+
+    return approx.approx_ratings_profile(tables.read_ratings(spark, data_dir))
+
+
+def approx_movie_median(spark: SparkSession, data_dir: str, m: int = 30) -> DataFrame:
+    """Approximate median rating of films with enough support."""
+    from cinelytics.operators import approx
+
+    return approx.approx_movie_median(tables.read_ratings(spark, data_dir), m)
