@@ -257,3 +257,11 @@ def approx_movie_median(spark: SparkSession, data_dir: str, m: int = 30) -> Data
     from cinelytics.operators import approx
 
     return approx.approx_movie_median(tables.read_ratings(spark, data_dir), m)
+
+
+def cowatch_top_all(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every catalogued film, the films rated by most of the same users."""
+    from cinelytics.operators import cooccurrence
+
+    return cooccurrence.cowatch_top_all(tables.read_ratings(spark, data_dir),
+                                        tables.movies(spark, data_dir), n)

@@ -242,3 +242,10 @@ def model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None
         model = model_store.load_dot_model(spark, model_dir)
     return embeddings.predict(model, _rows(labelled, "test"), rounded=True) \
         .select("user_id", "movie_id", "rating", "prediction")
+
+
+def approx_svd_spectrum(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Approximate ``k`` largest singular values of the train matrix, by randomized block Krylov."""
+    values = svd.randomized_spectrum(_ratings(spark, data_dir), k)
+    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)],
+                                 "rank int, singular_value double")
