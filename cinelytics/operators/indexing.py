@@ -5,8 +5,9 @@ Model code needs ids numbered ``0..n-1`` with no gaps.  A global
 ``monotonically_increasing_id`` leaves gaps, so the numbering is built in
 three distributed steps:
 
-1. range-partition the distinct ids, so each partition holds one contiguous,
-   sorted range and the ranges are balanced by Spark's sampling;
+1. sample the distinct ids once for range boundaries, and give every id the
+   range it falls in with a fixed binary-search expression, so the ranges
+   are contiguous and the same on every re-execution;
 2. count the ids per range (one small row per range) and turn the counts
    into starting offsets with a running sum over those few rows;
 3. number the ids inside each range with a window per range and add the
@@ -17,15 +18,25 @@ The only data that meets in one place is one count per range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranges(spark_df: DataFrame) -> int:
-    conf = spark_df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+def _ranges(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     return max(1, int(conf))
 
 
+def _bucket_of(col: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Column:
+    """Number of boundaries ``<=`` the value, as a balanced tree of comparisons."""
+    hi = len(bounds) if hi is None else hi
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(col < F.lit(bounds[mid]), _bucket_of(col, bounds, lo, mid)) \
+        .otherwise(_bucket_of(col, bounds, mid + 1, hi))
+
+
 def dense_index(df: DataFrame, col: str, out_col: str, ranges: int | None = None) -> DataFrame:
     """Distinct values of ``col`` with their 0-based ascending position in ``out_col``.
 
@@ -33,14 +44,18 @@ def dense_index(df: DataFrame, col: str, out_col: str, ranges: int | None = None
     """
     ranges = ranges or _ranges(df)
     ids = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    ranged = ids.repartitionByRange(ranges, col).withColumn("_range", F.spark_partition_id())
-    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / ranges for i in range(1, ranges)]
+    sample = ids.approxQuantile(col, probs, 0.001) if probs else []
+    integral = dict(ids.dtypes)[col] in ("bigint", "int", "smallint", "tinyint")
+    bounds = sorted({int(b) if integral else b for b in sample})
+    bucketed = ids.withColumn("_range", _bucket_of(F.col(col), bounds))
+    offsets = (bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset",
                            F.sum("_n").over(Window.orderBy("_range")
                                             .rowsBetween(Window.unboundedPreceding, -1)))
                .select("_range", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset")))
     within = Window.partitionBy("_range").orderBy(col)
-    return (ranged.withColumn("_pos", F.row_number().over(within))
+    return (bucketed.withColumn("_pos", F.row_number().over(within))
             .join(F.broadcast(offsets), "_range")
             .select(col, (F.col("_offset") + F.col("_pos") - 1).cast("bigint").alias(out_col)))
 

@@ -136,7 +136,7 @@ def run_popularity_chart(stream: DataFrame, movies: DataFrame, out_dir: str,
                           charts.weighted_score("n_ratings", "mean_rating", m, "_prior")
                           .alias("weighted_score"))
                   .join(movies.select("movie_id", "title", "genres"), "movie_id"))
-        return charts._ranked_top(scored, n, "movie_id",
+        return charts.ranked_top(scored, n, "movie_id",
                                   ["movie_id", "title", "n_ratings", "mean_rating",
                                    "weighted_score", "genres"])
 
