@@ -82,3 +82,15 @@ def publish(spark: SparkSession, df: DataFrame, path: str, *,
         # Another run published first; this run's staging copy is its own.
         fs.delete(src, True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder, computed once.
+
+    The rows are cached first, so the checkpoint writes what the counting job
+    produced instead of computing the plan a second time.
+    """
+    cached = df.persist()
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done
