@@ -88,8 +88,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the shared checkpoint folder, computed once.
 
     The rows are cached first, so the checkpoint writes what the counting job
-    produced instead of computing the plan a second time.
+    produced instead of computing the plan a second time.  When the context
+    has no checkpoint folder yet, one is set under ``shared_root``.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
     cached = df.persist()
     done = cached.checkpoint(eager=True)
     cached.unpersist()
