@@ -7,9 +7,10 @@ Every function takes the session and the folder that holds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelytics.llm import simhash
+from cinelytics.llm import line_quality, simhash
 from cinelytics.sources.tables import table_path
 
 
@@ -20,3 +21,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, over four-word shingles and four bits."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
+
+
+def _is_held_out() -> Column:
+    """One document in five, by a checksum of its id, takes no part in fitting."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> line_quality.LineModel:
+    """The line model fitted on labelled documents that are not held out."""
+    labels = _table(spark, data_dir, "labels").filter(~_is_held_out())
+    return line_quality.fit(_table(spark, data_dir, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, whether it was held out of fitting, and the decision."""
+    scored = line_quality.score(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= line_quality.THRESHOLD).cast("int").alias("predicted"))
