@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import line_quality, simhash
+from cinelytics.llm import decontaminate, line_quality, simhash
 from cinelytics.sources.tables import table_path
 
 
@@ -39,3 +39,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = line_quality.score(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score",
                          (F.col("score") >= line_quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and where it stands."""
+    return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
