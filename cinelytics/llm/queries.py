@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, line_quality, simhash
+from cinelytics.llm import decontaminate, line_quality, packing, simhash
+from cinelytics.llm.tokens import default_tokenizer
 from cinelytics.sources.tables import table_path
 
 
@@ -44,3 +45,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and where it stands."""
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 2048 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"), default_tokenizer())
