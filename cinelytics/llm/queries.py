@@ -10,10 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, line_quality, packing, simhash
+from cinelytics.llm import decontaminate, licenses, line_quality, packing, simhash, url_rules
 from cinelytics.llm.tokens import default_tokenizer
 from cinelytics.sources.tables import table_path
 
+# Host, start of the path and verdict of each address rule.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -50,3 +59,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"), default_tokenizer())
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by the address rules and its aliases."""
+    return url_rules.judge(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licenses.scan(_table(spark, data_dir, "documents"))
