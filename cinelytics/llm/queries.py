@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, licenses, line_quality, packing, simhash, url_rules
+from cinelytics.llm import decontaminate, licenses, line_quality, packing, simhash, url_rules, warc
+from cinelytics.llm.scratch import scratch_folder, stored
 from cinelytics.llm.tokens import default_tokenizer
 from cinelytics.sources.tables import table_path
 
@@ -69,3 +70,17 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return licenses.scan(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back, with the size and digest of its content."""
+    archives = warc.write_pages(_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
+    read = stored(warc.read_pages(archives).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest",
+        "record_type", "refers_to"), "records")
+    # A revisit has the content of the record it refers to.
+    full = (read.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
+            .agg(F.max("payload_bytes").alias("referred_bytes")))
+    return (read.join(full, "refers_to", "left")
+            .select("page_id", F.coalesce("payload_bytes", "referred_bytes").alias("payload_bytes"),
+                    "payload_digest", "record_type", "refers_to"))
