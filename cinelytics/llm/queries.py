@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, licenses, line_quality, packing, simhash, url_rules, warc
+from cinelytics.llm import decontaminate, licenses, line_quality, main_text, packing, simhash, url_rules, warc
 from cinelytics.llm.scratch import scratch_folder, stored
 from cinelytics.llm.tokens import default_tokenizer
 from cinelytics.sources.tables import table_path
@@ -84,3 +84,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (read.join(full, "refers_to", "left")
             .select("page_id", F.coalesce("payload_bytes", "referred_bytes").alias("payload_bytes"),
                     "payload_digest", "record_type", "refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    pages = _table(spark, data_dir, "pages")
+    return main_text.extract(pages, main_text.fit(pages))
