@@ -123,4 +123,4 @@ def scan(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
                     "first_word", "last_word", joined(F.coalesce("base", none)).alias("base_labels"),
                     joined(F.concat(F.coalesce("base", none), F.coalesce("notices", none))).alias("labels"),
-                    F.least(F.coalesce("share", F.lit(0.0)), F.lit(1.0)).alias("score")))
+                    F.round(F.coalesce("share", F.lit(0.0)), 6).alias("score")))

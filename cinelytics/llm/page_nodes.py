@@ -96,13 +96,14 @@ def read_page(html: str) -> Page:
             elif tag == "br":
                 parts.append(" ")
             continue
-        finish()
         if token[2]:
             if tag in open_tags[1:]:
+                finish()
                 while open_tags.pop() != tag:
                     open_nodes.pop()
                 open_nodes.pop()
             continue
+        finish()
         if tag in ("html", "body"):
             continue
         if "p" in open_tags:  # a block ends an open paragraph
