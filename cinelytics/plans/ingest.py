@@ -2,21 +2,26 @@
 
 Ingest is incremental and safe to rerun.  Each run works in a target folder:
 
-``<out>/loaded_files``  ledger of the deliveries already loaded, one row per file
+``<out>/loaded_files``  ledger of the deliveries already loaded
 ``<out>/rows``          valid rows, one ``batch=<id>`` partition per run
 ``<out>/quarantine``    rejected lines with the reason, same batches
 
-A run takes the landing lines of files not yet in the ledger, keeps each
-file's earliest delivery, parses it, publishes the valid and rejected rows,
-and only then adds the files to the ledger.  The batch id is a hash of the
-run's delivery set, so a run that stopped before its ledger write redoes the
-same batch and finds its data already published; readers only see batches
-the ledger names.  A file delivered again later is already in the ledger and
-adds nothing.
+A run takes the landing lines that the ledger does not cover yet, parses them,
+publishes the valid and rejected rows, and only then adds the deliveries to the
+ledger.  The batch id is a hash of the run's deliveries, so a run that stopped
+before its ledger write redoes the same batch and finds its data already
+published; readers only see batches the ledger names.  A ratings file counts
+once, from its earliest delivery; a catalogue file delivered again brings newer
+versions of its films, so every delivery counts.
+
+Merged tables carry the state of their inputs in their location.  New uploads or
+a changed log give a new version; a rerun on the same inputs finds the old one.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,20 +40,31 @@ def _batch_id(deliveries: DataFrame) -> str | None:
     return f"{row['n']:d}-{row['h'] & ((1 << 63) - 1):x}"
 
 
-def _committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
-    ledger_path = f"{out_dir}/loaded_files"
-    data_path = f"{out_dir}/{table}"
-    if not storage.exists(spark, ledger_path) or not storage.exists(spark, data_path):
-        return None
-    batches = spark.read.parquet(ledger_path).select("batch").distinct()
-    return spark.read.parquet(data_path).join(batches, "batch", "left_semi").drop("batch")
+LEDGER = "file_name string, received_at timestamp, batch string"
+
+
+def _ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Loaded deliveries and their batch; empty before the first run ends."""
+    path = f"{out_dir}/loaded_files"
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).parquet(path)
 
 
-def _ingest(spark: SparkSession, lines: DataFrame, out_dir: str, parse, keep, first_only: bool):
-    ledger_path = f"{out_dir}/loaded_files"
-    if storage.exists(spark, ledger_path):
-        seen = spark.read.parquet(ledger_path).select("file_name")
-        lines = lines.join(seen, "file_name", "left_anti")
+def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """The rows of ``table`` whose batch the ledger names."""
+    path = f"{out_dir}/{table}"
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    batches = _ledger(spark, out_dir).select("batch").distinct()
+    rows = spark.read.schema(f"{schema}, batch string").parquet(path)
+    return rows.join(batches, "batch", "left_semi").drop("batch")
+
+
+def _ingest(spark: SparkSession, lines: DataFrame, out_dir: str, parse, keep, first_only: bool) -> None:
+    """Load the lines of new deliveries; with ``first_only``, of files whose name is new."""
+    known = ["file_name"] if first_only else ["file_name", "received_at"]
+    lines = lines.join(_ledger(spark, out_dir).select(*known).distinct(), known, "left_anti")
     if first_only:
         lines = uploads.first_deliveries(lines)
     deliveries = lines.select("file_name", "received_at").distinct()
@@ -57,26 +73,24 @@ def _ingest(spark: SparkSession, lines: DataFrame, out_dir: str, parse, keep, fi
         parsed = parse(lines)
         storage.publish(spark, keep(parsed), f"{out_dir}/rows/batch={batch}")
         storage.publish(spark, uploads.quarantine(parsed), f"{out_dir}/quarantine/batch={batch}")
-        ledger = (deliveries.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-                  .withColumn("batch", F.lit(batch)))
-        storage.publish(spark, ledger, f"{ledger_path}/batch={batch}")
+        storage.publish(spark, deliveries, f"{out_dir}/loaded_files/batch={batch}")
 
 
 def ingest_rating_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Load new ratings uploads into ``out_dir`` and return every committed valid row."""
     _ingest(spark, lines, out_dir, uploads.parse_rating_lines, uploads.valid_ratings, True)
-    return _committed(spark, out_dir, "rows")
+    return _committed(spark, out_dir, "rows", uploads.RATING_ROWS)
 
 
 def ingest_movie_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Load new catalogue uploads into ``out_dir`` and return every committed valid row."""
     _ingest(spark, lines, out_dir, uploads.parse_movie_lines, uploads.valid_movies, False)
-    return _committed(spark, out_dir, "rows")
+    return _committed(spark, out_dir, "rows", uploads.MOVIE_ROWS)
 
 
-def committed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
+def committed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected lines of every committed batch in ``out_dir``."""
-    return _committed(spark, out_dir, "quarantine")
+    return _committed(spark, out_dir, "quarantine", uploads.REJECTED)
 
 
 def _default_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -99,48 +113,54 @@ def catalogue_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _published(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     storage.publish(spark, df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _state(spark: SparkSession, base: DataFrame, uploads_dir: str) -> str:
+    """Names the inputs of a merge: the content of ``base`` and the loaded deliveries."""
+    rows = base.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*base.columns) % F.lit(1 << 30))).first()
+    return hashlib.sha1(f"{tuple(rows)} {_batch_id(_ledger(spark, uploads_dir))}".encode()).hexdigest()[:16]
 
 
-def refresh_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Ingest ratings uploads and publish the merged ratings table under ``out_dir``."""
-    rows = ingest_rating_files(spark, tables.rating_files(spark, data_dir),
-                               f"{out_dir}/rating_uploads")
-    merged = upserts.merge_ratings(tables.ratings_log(spark, data_dir), rows)
-    return _published(spark, merged, f"{out_dir}/ratings")
+def refresh_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, str]:
+    """Ingest ratings uploads and publish the merged ratings under ``out_dir``; the table and its version."""
+    rows = ingest_rating_files(spark, tables.rating_files(spark, data_dir), f"{out_dir}/rating_uploads")
+    log = tables.ratings_log(spark, data_dir)
+    version = _state(spark, log, f"{out_dir}/rating_uploads")
+    return _published(spark, upserts.merge_ratings(log, rows), f"{out_dir}/ratings/{version}"), version
 
 
-def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Ingest catalogue uploads and publish the merged catalogue under ``out_dir``."""
-    rows = ingest_movie_files(spark, tables.movie_files(spark, data_dir),
-                              f"{out_dir}/movie_uploads")
-    merged = upserts.merge_catalogue(tables.movies(spark, data_dir), rows)
-    return _published(spark, merged, f"{out_dir}/movies")
+def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, str]:
+    """Ingest catalogue uploads and publish the merged catalogue under ``out_dir``; the table and its version."""
+    rows = ingest_movie_files(spark, tables.movie_files(spark, data_dir), f"{out_dir}/movie_uploads")
+    films = tables.movies(spark, data_dir)
+    version = _state(spark, films, f"{out_dir}/movie_uploads")
+    return _published(spark, upserts.merge_catalogue(films, rows), f"{out_dir}/movies/{version}"), version
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged ratings: one row per (user, film), highest rating, latest times."""
     out = _default_dir(spark, out_dir, "ratings-upsert")
-    return refresh_ratings(spark, data_dir, out).select(
+    return refresh_ratings(spark, data_dir, out)[0].select(
         "user_id", "movie_id", "rating", "rated_at", "loaded_at")
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged catalogue: newest version of every film."""
     out = _default_dir(spark, out_dir, "catalogue-upsert")
-    return refresh_catalogue(spark, data_dir, out).select("movie_id", "title", "genres")
+    return refresh_catalogue(spark, data_dir, out)[0].select("movie_id", "title", "genres")
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     n: int = 10, m: int = 30) -> DataFrame:
     """Ingest uploads, merge ratings and catalogue, and publish the popularity chart.
 
-    Every step publishes its table all at once under ``out_dir``, and a rerun
-    with the same ``out_dir`` reuses the steps that finished, so a stopped
-    run can simply be started again.
+    Every step publishes its table all at once under ``out_dir``.  A rerun with
+    the same ``out_dir`` and inputs reuses the steps that finished; new uploads
+    give new tables and a new chart.
     """
     out = _default_dir(spark, out_dir, "nightly-refresh")
-    ratings = refresh_ratings(spark, data_dir, out)
-    catalogue = refresh_catalogue(spark, data_dir, out)
+    ratings, log_version = refresh_ratings(spark, data_dir, out)
+    catalogue, film_version = refresh_catalogue(spark, data_dir, out)
     chart = charts.popularity_chart(ratings, catalogue, n, m)
-    return _published(spark, chart, f"{out}/popularity_chart").orderBy("rank")
+    return _published(spark, chart, f"{out}/popularity_chart/{log_version}-{film_version}-{n}-{m}").orderBy("rank")

@@ -10,6 +10,7 @@ would mistake for a finished one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,33 +58,28 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
-def publish(spark: SparkSession, df: DataFrame, path: str, *,
-            partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to ``path`` all at once.
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder and move it to ``path`` in one step.
 
-    The rows go to a staging folder beside ``path``, which is renamed into
-    place only after Spark commits the write.  An existing table at ``path``
-    is left as it is and the new one is discarded, which keeps reruns from
-    changing published results.
+    The folder is filled beside ``path`` under a hidden name, which Spark's
+    readers skip, so a stopped run leaves nothing that a later run would read.
+    What already stands at ``path`` is left as it is.
     """
-    if is_complete(spark, path):
+    fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):
         return path
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, dst, jvm = _fs(spark, path)
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    parent = dst.getParent()
-    if parent is not None:
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        # Another run published first; this run's staging copy is its own.
-        fs.delete(src, True)
+    staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".staging-{uuid.uuid4().hex[:12]}")
+    write(staging.toString())
+    if fs.exists(target) or not fs.rename(staging, target):
+        fs.delete(staging, True)  # another run published first
     return path
 
 
+def publish(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet to ``path`` all at once; a table already there stays as it is."""
+    return publish_folder(spark, path, lambda staging: df.write.parquet(staging))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the shared checkpoint folder, computed once.
 

@@ -8,8 +8,8 @@ tables that survive a restart:
   snapshot version of the result (``<out>/result/v=<batch>``), all at once;
   a restarted query resumes from its checkpointed state and replays at most
   the last batch, whose snapshot version it simply rewrites;
-* the copy filter appends to a Parquet sink, whose commit log makes each
-  micro-batch land exactly once;
+* the copy filter compares each micro-batch with the rows written before it and
+  publishes what is new under the batch's id, so no row is too late;
 * the upload ingest publishes each micro-batch's valid and rejected rows
   under that batch's id, then the deliveries it accepted, then a commit
   marker; readers only see batches with a marker, and a replayed batch
@@ -25,6 +25,9 @@ them over a data folder and return the current result table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,8 +84,10 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 def _snapshot_writer(out_dir: str, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         result = finish(batch)
         storage.publish(result.sparkSession, result, _version_path(out_dir, batch_id))
+        batch.unpersist()
     return write
 
 
@@ -147,23 +152,40 @@ def run_popularity_chart(stream: DataFrame, movies: DataFrame, out_dir: str,
 COPY_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at"]
 
 
-def run_drop_copies(stream: DataFrame, out_dir: str, delay: str = "1 day"):
+def run_drop_copies(stream: DataFrame, out_dir: str):
     """Pass the ratings stream on without exact copies, into ``<out>/rows``.
 
-    Copies share every column, ``loaded_at`` included, so the dedupe state of
-    a row can be dropped once the watermark on ``loaded_at`` passes it.
+    Copies share every column.  Each micro-batch is compared with the written
+    rows of its own ``loaded_at`` range, which the scan prunes by file
+    statistics, so files may arrive in any order and at any delay.
     """
-    deduped = stream.withWatermark("loaded_at", delay).dropDuplicates(COPY_COLUMNS)
-    writer = (deduped.writeStream.outputMode("append").format("parquet")
-              .option("path", f"{out_dir}/rows"))
-    return _run(writer, f"{out_dir}/checkpoint")
+    schema = T.StructType([*tables.RATINGS_SCHEMA.fields, T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select(*COPY_COLUMNS).persist()
+        fresh = batch.dropDuplicates()
+        if storage.exists(spark, f"{out_dir}/rows"):
+            first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            written = (spark.read.schema(schema).parquet(f"{out_dir}/rows")
+                       .filter(F.col("batch") < batch_id)
+                       .filter(F.col("loaded_at").between(F.lit(first), F.lit(last))))
+            same = reduce(and_, (fresh[c].eqNullSafe(written[c]) for c in COPY_COLUMNS))
+            fresh = fresh.join(written, same, "left_anti")
+        storage.publish(spark, fresh, f"{out_dir}/rows/batch={batch_id}")
+        batch.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(write), f"{out_dir}/checkpoint")
 
 
 def daily_columns(stream: DataFrame, grace_hours: int = 48) -> DataFrame:
-    """Rating day and whether the row arrived before the day's end plus the grace period."""
-    day = F.to_date("rated_at")
-    deadline = F.timestamp_add("HOUR", F.lit(24 + grace_hours), day.cast("timestamp"))
-    return stream.select("rating", "loaded_at", day.alias("day"),
+    """UTC rating day and whether the row arrived before the day's end plus the grace period.
+
+    Days are counted in Unix time, so the session's time zone does not matter.
+    """
+    number = F.floor(F.unix_micros("rated_at") / 86_400_000_000).cast("int")
+    deadline = F.timestamp_seconds((number.cast("long") + 1) * 86_400 + grace_hours * 3_600)
+    return stream.select("rating", "loaded_at", F.date_add(F.lit("1970-01-01").cast("date"), number).alias("day"),
                          (F.col("loaded_at") >= deadline).alias("late"),
                          deadline.alias("deadline"))
 
@@ -187,6 +209,7 @@ def run_daily_ratings(stream: DataFrame, out_dir: str, grace_hours: int = 48):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         clock = batch.agg(F.max("_seen").alias("_now"))
         marked = batch.crossJoin(F.broadcast(clock)).withColumn(
             "final", F.col("_now") >= F.col("_deadline"))
@@ -195,9 +218,10 @@ def run_daily_ratings(stream: DataFrame, out_dir: str, grace_hours: int = 48):
         final_root = f"{out_dir}/final"
         done = result.filter("final").select("day", "n_rows", "n_ratings", "mean_rating", "n_late")
         if storage.exists(spark, final_root):
-            earlier = spark.read.parquet(final_root).select("day")
+            earlier = spark.read.schema("day date").parquet(final_root)
             done = done.join(earlier, "day", "left_anti")
         storage.publish(spark, done, f"{final_root}/batch={batch_id:012d}")
+        batch.unpersist()
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, f"{out_dir}/checkpoint")
@@ -213,10 +237,12 @@ def run_ratings_ingest(lines: DataFrame, out_dir: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         ledger_root = f"{out_dir}/accepted"
         deliveries = batch.select("file_name", "received_at").distinct()
         if storage.exists(spark, ledger_root):
-            known = spark.read.parquet(ledger_root).select("file_name", "received_at")
+            known = (spark.read.schema("file_name string, received_at timestamp").parquet(ledger_root)
+                     .select("file_name", "received_at"))
             fresh = deliveries.join(known.select("file_name"), "file_name", "left_anti")
         else:
             known, fresh = None, deliveries
@@ -230,25 +256,29 @@ def run_ratings_ingest(lines: DataFrame, out_dir: str):
         storage.publish(spark, fresh, f"{ledger_root}/{tag}")
         marker = spark.createDataFrame([(batch_id,)], "batch_id bigint")
         storage.publish(spark, marker, f"{out_dir}/commits/{tag}")
+        batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(write)
     return _run(writer, f"{out_dir}/checkpoint")
 
 
-def _committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/commits").select("batch").distinct()
+def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """The rows of ``table`` from micro-batches that have a commit marker."""
+    if not storage.exists(spark, f"{out_dir}/commits"):
+        return spark.createDataFrame([], schema)
+    commits = spark.read.schema("batch_id bigint, batch string").parquet(f"{out_dir}/commits").select("batch")
+    rows = spark.read.schema(f"{schema}, batch string").parquet(f"{out_dir}/{table}")
+    return rows.join(commits, "batch", "left_semi").drop("batch")
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Valid rows of every micro-batch that finished writing."""
-    return (spark.read.parquet(f"{out_dir}/rows")
-            .join(_committed_batches(spark, out_dir), "batch", "left_semi").drop("batch"))
+    return _committed(spark, out_dir, "rows", uploads.RATING_ROWS)
 
 
 def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected lines of every micro-batch that finished writing."""
-    return (spark.read.parquet(f"{out_dir}/quarantine")
-            .join(_committed_batches(spark, out_dir), "batch", "left_semi").drop("batch"))
+    return _committed(spark, out_dir, "quarantine", uploads.REJECTED)
 
 
 # Jobs over a data folder -----------------------------------------------------

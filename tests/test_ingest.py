@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from cinelytics.operators import upserts
 from cinelytics.plans import ingest
 from cinelytics.sources import storage, tables, uploads
@@ -92,14 +94,73 @@ def test_ingest_loads_each_file_once_and_reruns_add_nothing(spark, tmp_path):
     assert ingest.committed_quarantine(spark, out).count() == 1
 
 
-def test_stopped_run_is_not_visible_until_its_ledger_is_written(spark, tmp_path):
-    lines = _lines(spark, [("a.csv", T0, 1, "1,10,4.0,1000000000")])
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@pytest.mark.parametrize("table", ["rows", "quarantine", "loaded_files"])
+@pytest.mark.parametrize("moment", ["while writing", "before the move"])
+def test_run_stopped_at_any_table_is_made_good(spark, tmp_path, monkeypatch, table, moment):
+    lines = _lines(spark, [("a.csv", T0, 1, "1,10,4.0,1000000000"), ("a.csv", T0, 2, "bad line")])
     out = str(tmp_path / "ingest")
-    parsed = uploads.parse_rating_lines(lines)
-    # A run that published rows but stopped before writing its ledger.
-    storage.publish(spark, uploads.valid_ratings(parsed), f"{out}/rows/batch=stopped")
-    rows = ingest.ingest_rating_files(spark, lines, out)
-    assert rows.count() == 1
+    publish_folder = storage.publish_folder
+
+    def stop(session, path, write):
+        if f"/{table}/" not in path:
+            return publish_folder(session, path, write)
+
+        def killed(staging):
+            if moment == "while writing":  # task files without the marker of a finished write
+                spark.range(3).write.parquet(f"{staging}/_temporary/0")
+            else:
+                write(staging)
+            raise Stopped
+
+        return publish_folder(session, path, killed)
+
+    monkeypatch.setattr(storage, "publish_folder", stop)
+    with pytest.raises(Stopped):
+        ingest.ingest_rating_files(spark, lines, out)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert ingest.ingest_rating_files(spark, lines, out).count() == 1
+        assert ingest.committed_quarantine(spark, out).count() == 1
+
+
+def test_line_ends_and_quotes(spark):
+    # Made-up lines with unusual line ends, quotes and times.
+    ratings = ["1,10,4.0,1000000000\r\r", "1,10,4.0,1000000000\r", "1,10,4.0,253402300800", "1,10,4.0\n,1000000000"]
+    parsed = uploads.parse_rating_lines(_lines(spark, [("a", T0, k, x) for k, x in enumerate(ratings)]))
+    assert sorted(r.line_no for r in uploads.valid_ratings(parsed).select("line_no").collect()) == [1, 2]
+    films = ['1,"Next\u0085line, and\u2028more",Drama', '2,Foo "Bar" (2000),Drama', '3,Foo "A, B" (2000),Drama',
+             '4,"A ""quote""",Drama\r', '5,"open,Drama', "6," + "x" * 50_000 + ",Drama"]
+    valid = uploads.valid_movies(uploads.parse_movie_lines(_lines(spark, [("m", T0, k, x) for k, x in enumerate(films)])))
+    assert [r.title[:40] for r in valid.orderBy("line_no").collect()] == [
+        "Next\u0085line, and\u2028more", 'Foo "Bar" (2000)', 'Foo "A, B" (2000)', 'A "quote"', "x" * 40]
+
+
+def test_later_catalogue_delivery_counts(spark, tmp_path):
+    out = str(tmp_path / "films")
+    first = [("m.csv", T0, 1, "1,Old (2000),Drama")]
+    assert ingest.ingest_movie_files(spark, _lines(spark, first), out).count() == 1
+    rows = ingest.ingest_movie_files(spark, _lines(spark, [*first, ("m.csv", T1, 1, "1,New (2000),Drama")]), out)
+    assert sorted(r.title for r in rows.collect()) == ["New (2000)", "Old (2000)"]
+
+
+def test_new_uploads_reach_the_merged_tables(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    spark.createDataFrame([(1, 10, 3.0, T0, T0)], tables.RATINGS_SCHEMA).write.parquet(f"{data}/ratings.parquet")
+    spark.createDataFrame([(10, "Film", "Drama")], tables.MOVIES_SCHEMA).write.parquet(f"{data}/movies.parquet")
+    for k, (rating_line, film_line) in enumerate([("1,10,4.0,1000000000", "10,Second,Drama"),
+                                                  ("2,10,5.0,1000000000", "10,Third,Drama")]):
+        when = [T0, T1][k]
+        _lines(spark, [(f"r{k}", when, 1, rating_line)]).write.mode("append").parquet(f"{data}/rating_files.parquet")
+        _lines(spark, [("m", when, 1, film_line)]).write.mode("append").parquet(f"{data}/movie_files.parquet")
+        ingest.nightly_refresh(spark, data, out, m=0)
+        assert ingest.ratings_upsert(spark, data, out).count() == k + 1
+        assert [r.title for r in ingest.catalogue_upsert(spark, data, out).collect()] == [["Second", "Third"][k]]
+        chart = ingest.nightly_refresh(spark, data, out, m=0).collect()
+        assert [(r.title, r.n_ratings) for r in chart] == [(["Second", "Third"][k], k + 1)]
 
 
 def test_merge_ratings_keeps_highest_and_latest(spark):
