@@ -113,13 +113,12 @@ def duplicate_ratings_report(ratings: DataFrame) -> DataFrame:
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rated films missing from the catalogue, with their rows and distinct users.
 
-    The per-film aggregate runs before the anti join, so only one row per
-    rated film meets the catalogue.
+    Catalogued films are dropped first, so only the few rows left are shuffled
+    by film and user.
     """
-    per_film = (ratings.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("_rows"))
-                .groupBy("movie_id").agg(F.sum("_rows").alias("n_rows"),
-                                         F.count(F.lit(1)).alias("n_users")))
-    return per_film.join(movies.select("movie_id"), "movie_id", "left_anti")
+    orphans = ratings.select("movie_id", "user_id").join(movies.select("movie_id"), "movie_id", "left_anti")
+    return orphans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows"),
+                                           F.countDistinct("user_id").alias("n_users"))
 
 
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import charts, cowatch, genres, indexing, metrics, splits, stats
+from cinelytics.operators import charts, cowatch, genres, indexing, metrics, splits, stats, tags
 from cinelytics.sources import tables
 
 SEED_TITLE = "The Long Harbor (1994)"
@@ -265,3 +265,26 @@ def cowatch_top_all(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 
     return cooccurrence.cowatch_top_all(tables.read_ratings(spark, data_dir),
                                         tables.movies(spark, data_dir), n)
+
+
+def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film, its tags from most to least used."""
+    return tags.tag_profile(tables.read_tags(spark, data_dir))
+
+
+def genre_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that genre charts may misplace, since a genre name is only part of a list element."""
+    return genres.genre_match_audit(tables.movies(spark, data_dir))
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre, the mean rating and the share of the user's ratings."""
+    return genres.user_genre_affinity(tables.ratings_log(spark, data_dir), tables.movies(spark, data_dir))
+
+
+def cold_start_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top films among those first rated in the last 90 days, release feed included."""
+    ratings = tables.ratings_log(spark, data_dir).unionByName(tables.read_table(spark, data_dir, "new_ratings"))
+    new = tables.read_table(spark, data_dir, "new_movies")
+    movies = tables.movies(spark, data_dir).join(new.select("movie_id"), "movie_id", "left_anti").unionByName(new)
+    return charts.cold_start_chart(ratings, movies)

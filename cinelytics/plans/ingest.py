@@ -21,12 +21,13 @@ a changed log give a new version; a rerun on the same inputs finds the old one.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import charts, upserts
-from cinelytics.sources import storage, tables, uploads
+from cinelytics.sources import csv_files, storage, tables, uploads
 
 
 def _batch_id(deliveries: DataFrame) -> str | None:
@@ -164,3 +165,27 @@ def nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     catalogue, film_version = refresh_catalogue(spark, data_dir, out)
     chart = charts.popularity_chart(ratings, catalogue, n, m)
     return _published(spark, chart, f"{out}/popularity_chart/{log_version}-{film_version}-{n}-{m}").orderBy("rank")
+
+
+def csv_dataset_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export ratings, films and tags as CSV, load typed tables from the files alone, and summarise every film."""
+    out = _default_dir(spark, out_dir, "csv-import")
+    user_film = [F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId")]
+    exports = {
+        "ratings": tables.ratings_log(spark, data_dir).select(
+            *user_film, "rating", F.unix_seconds("rated_at").alias("timestamp")),
+        "movies": tables.movies(spark, data_dir).withColumnRenamed("movie_id", "movieId"),
+        "tags": tables.read_tags(spark, data_dir).select(
+            *user_film, "tag", F.unix_seconds("tagged_at").alias("timestamp")),
+    }
+    readers = {"ratings": csv_files.read_ratings_csv, "movies": csv_files.read_movies_csv, "tags": csv_files.read_tags_csv}
+    typed = {}
+    for name, table in exports.items():
+        storage.publish_folder(spark, f"{out}/csv/{name}", partial(csv_files.write_csv, table))
+        typed[name] = _published(spark, readers[name](spark, f"{out}/csv/{name}"), f"{out}/tables/{name}")
+    rated = typed["ratings"].groupBy("movie_id").agg(F.count("rating").alias("n_ratings"),
+                                                     F.avg("rating").alias("mean_rating"))
+    tagged = typed["tags"].groupBy("movie_id").agg(F.count("tag").alias("n_tags"))
+    return (typed["movies"].join(rated, "movie_id", "left").join(tagged, "movie_id", "left")
+            .select("movie_id", "title", "genres", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "mean_rating",
+                    F.coalesce("n_tags", F.lit(0)).alias("n_tags")))

@@ -8,10 +8,13 @@ checkpoint folder unless given a location.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import svd
+from cinelytics.operators.indexing import movie_index, user_index
 from cinelytics.sources import storage, tables
 
 
@@ -26,11 +29,18 @@ def svd_spectrum(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def svd_factors(spark: SparkSession, data_dir: str, k: int = 5,
                 model_dir: str | None = None) -> DataFrame:
-    """Rank-``k`` user and film factor tables, saved with the id dictionary and spectrum."""
-    model = svd.fit_svd(_ratings(spark, data_dir), k)
-    out = model_dir or storage.fresh_dir(spark, "svd-model")
-    storage.publish(spark, svd.spectrum(model), f"{out}/singular_values")
-    storage.publish(spark, svd.factor_table(model), f"{out}/factors")
+    """Rank-``k`` user and film factor tables, saved with the id dictionaries and spectrum."""
+    ratings = _ratings(spark, data_dir)
+    model = svd.fit_svd(ratings, k)
+    out = f"{model_dir or storage.fresh_dir(spark, 'svd-model')}/svd"
+    tables_of = {"factors": svd.factor_table(model), "singular_values": svd.spectrum(model, k),
+                 "users": user_index(ratings), "movies": movie_index(ratings)}
+
+    def write(folder: str) -> None:
+        for name, table in tables_of.items():
+            table.write.parquet(f"{folder}/{name}")
+
+    storage.publish_folder(spark, out, write)
     return spark.read.parquet(f"{out}/factors").select("kind", "id", "vec")
 
 
@@ -151,26 +161,32 @@ def fit_dot_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.vector_table(model)
 
 
-def fit_neural_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The 128-32-1 dense layers of the neural model; its vectors are saved alongside."""
-    from cinelytics.operators import embeddings
+def _fit_and_save(spark: SparkSession, data_dir: str, kind: str, model_dir: str):
+    """Fit with the validation rows watched, and save vectors, dictionaries, layers and history."""
+    from cinelytics.sources import model_store
 
-    model, _, _ = _fit(spark, data_dir, "neural")
+    model, labelled, fit_rows = _fit(spark, data_dir, kind, with_validation=True)
+    model_store.save_model(spark, model, model_dir)
+    return model_store.load_model(spark, model_dir, kind), labelled, fit_rows
+
+
+def fit_neural_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The 128-32-1 dense layers of the neural model; the whole model is saved alongside."""
     out = model_dir or storage.fresh_dir(spark, "neural-model")
-    storage.publish(spark, embeddings.vector_table(model), f"{out}/vectors")
-    storage.publish(spark, embeddings.layer_table(spark, model), f"{out}/layers")
-    return spark.read.parquet(f"{out}/layers").orderBy("layer")
+    _fit_and_save(spark, data_dir, "neural", out)
+    return spark.read.parquet(f"{out}/neural/layers").orderBy("layer")
 
 
-def dot_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the dot model by mini-batch Adam and report held-out metrics."""
-    model, labelled, fit_rows = _fit(spark, data_dir, "dot")
+def dot_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the dot model and report held-out metrics."""
+    model, labelled, fit_rows = _fit_and_save(spark, data_dir, "dot", model_dir or storage.fresh_dir(spark, "dot-model"))
     return evaluate(model, fit_rows, _rows(labelled, "test"))
 
 
-def neural_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the neural model and report held-out metrics."""
-    model, labelled, fit_rows = _fit(spark, data_dir, "neural")
+def neural_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the neural model and report held-out metrics."""
+    model, labelled, fit_rows = _fit_and_save(spark, data_dir, "neural",
+                                              model_dir or storage.fresh_dir(spark, "neural-model"))
     return evaluate(model, fit_rows, _rows(labelled, "test"))
 
 
@@ -216,6 +232,20 @@ def dot_model_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
             .select("user_id", "rank", "movie_id", "title", "score"))
 
 
+def _load_or_fit(spark: SparkSession, data_dir: str, kind: str, model_dir: str | None) -> DataFrame:
+    from cinelytics.operators import embeddings
+    from cinelytics.sources import model_store
+
+    if model_dir is None:
+        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        model_dir = f"{storage.shared_root(spark)}/models/{tag}"
+    if not model_store.is_saved(spark, model_dir, kind):
+        _fit_and_save(spark, data_dir, kind, model_dir)
+    model = model_store.load_model(spark, model_dir, kind)
+    return (embeddings.predict(model, _rows(_labelled(spark, data_dir), "test"), rounded=True)
+            .select("user_id", "movie_id", "rating", "prediction"))
+
+
 def model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score held-out rows with a saved dot model, fitting and saving it first if absent.
 
@@ -223,29 +253,40 @@ def model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None
     in a location derived from ``data_dir``, so a rerun on the same data
     loads it instead of fitting again.
     """
-    import hashlib
+    return _load_or_fit(spark, data_dir, "dot", model_dir)
 
-    from cinelytics.operators import embeddings
-    from cinelytics.sources import model_store
 
-    if model_dir is None:
-        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-        model_dir = f"{storage.shared_root(spark)}/models/dot-{tag}"
-    labelled = _labelled(spark, data_dir)
-    if model_store.is_saved(spark, model_dir):
-        model = model_store.load_dot_model(spark, model_dir)
-    else:
-        fit_rows = _rows(labelled, "train")
-        model = embeddings.fit_embeddings(fit_rows, "dot",
-                                          validation=_rows(labelled, "validation"))
-        model_store.save_dot_model(spark, model, model_dir)
-        model = model_store.load_dot_model(spark, model_dir)
-    return embeddings.predict(model, _rows(labelled, "test"), rounded=True) \
-        .select("user_id", "movie_id", "rating", "prediction")
+def neural_model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score held-out rows with a saved neural model, fitting and saving it first if absent."""
+    return _load_or_fit(spark, data_dir, "neural", model_dir)
 
 
 def approx_svd_spectrum(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Approximate ``k`` largest singular values of the train matrix, by randomized block Krylov."""
     values = svd.randomized_spectrum(_ratings(spark, data_dir), k)
+    values += [0.0] * (k - len(values))  # a matrix of lower rank has no further values
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)],
                                  "rank int, singular_value double")
+
+
+def new_user_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 5,
+                             n: int = 10) -> DataFrame:
+    """Top ``n`` catalogued films for people known only from uploads, by the saved SVD film factors.
+
+    A new user's ratings times the film factors give the vector that the model
+    would have for them, so nothing is fitted again when ``model_dir`` holds a model.
+    """
+    from cinelytics.operators import topn
+    from cinelytics.sources import uploads
+
+    out = model_dir or storage.fresh_dir(spark, "svd-model")
+    saved = f"{out}/svd/factors"
+    factors = spark.read.parquet(saved) if storage.exists(spark, saved) else svd_factors(spark, data_dir, k, out)
+    films = factors.filter(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), "vec")
+    rated = (uploads.ratings_csv_rows(tables.rating_files(spark, data_dir))
+             .join(_ratings(spark, data_dir).select("user_id").distinct(), "user_id", "left_anti")
+             .groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating")))
+    people = svd.project_users(rated, films)
+    movies = tables.movies(spark, data_dir)
+    recs = topn.top_n_by_dot(people, *topn.catalogue_vectors(films, movies), people.select("user_id"), n)
+    return _titled(recs, movies).select("user_id", "rank", "movie_id", "title", "score")

@@ -36,7 +36,8 @@ TAGS_CSV = T.StructType([
 
 def _reader(spark: SparkSession, schema: T.StructType):
     return (spark.read.schema(schema).option("header", True)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
+            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,13 +55,15 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tags_csv(spark: SparkSession, path: str) -> DataFrame:
     """Tags export as (user_id, movie_id, tag, tagged_at), tag text unchanged."""
-    df = _reader(spark, TAGS_CSV).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).csv(path)
+    df = _reader(spark, TAGS_CSV).csv(path)
     return df.select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"),
                      "tag", F.timestamp_seconds("timestamp").alias("tagged_at"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as one headed CSV folder with the same quoting rules."""
-    (df.coalesce(1).write.mode("errorifexists").option("header", True)
-     .option("quote", '"').option("escape", '"').csv(path))
+    """Write a table as a folder of headed CSV files with the same quoting rules.
+
+    Null is an empty field, empty text a quoted one.
+    """
+    (df.write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

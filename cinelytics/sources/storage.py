@@ -81,16 +81,14 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the shared checkpoint folder, computed once.
+    """``df`` written once below ``shared_root`` and read back from there.
 
-    The rows are cached first, so the checkpoint writes what the counting job
-    produced instead of computing the plan a second time.  When the context
-    has no checkpoint folder yet, one is set under ``shared_root``.
+    The plan is computed once, the copy survives the loss of an executor, and
+    later joins know its size.  The folder is deleted when the application ends.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
-    cached = df.persist()
-    done = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return done
+    spark = df.sparkSession
+    folder = fresh_dir(spark, "step")
+    df.write.parquet(f"{folder}/rows")
+    fs, path, _ = _fs(spark, folder)
+    fs.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")

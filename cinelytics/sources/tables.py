@@ -41,6 +41,8 @@ SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     "tags": TAGS_SCHEMA,
+    "new_ratings": RATINGS_SCHEMA,
+    "new_movies": MOVIES_SCHEMA,
     "rating_files": UPLOAD_LINES_SCHEMA,
     "movie_files": UPLOAD_LINES_SCHEMA,
 }

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("ratings", "movies", "tags", "rating_files", "movie_files")
+TABLES = ("ratings", "movies", "tags", "rating_files", "movie_files", "new_ratings", "new_movies")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:

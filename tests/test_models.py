@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelytics.operators import embeddings, metrics
+from cinelytics.operators import embeddings, metrics, svd
 from cinelytics.plans import models
-from cinelytics.sources import model_store
+from cinelytics.sources import model_store, tables
 
 
 def test_mlp_gradients_match_finite_differences():
@@ -103,26 +103,93 @@ def test_predictions_are_null_for_unseen_ids_and_whole_otherwise(spark, planted)
     assert (seen == np.round(seen)).all()
 
 
-def test_saved_model_reloads_with_identical_predictions(spark, planted, tmp_path):
+@pytest.mark.parametrize("kind", ["dot", "neural"])
+def test_saved_model_reloads_with_identical_predictions(spark, planted, tmp_path, monkeypatch, kind):
     fit, val, test = _split(spark, planted)
-    model = embeddings.fit_embeddings(fit, "dot", validation=val, epochs=2)
-    where = str(tmp_path / "model")
-    assert not model_store.is_saved(spark, where)
-    model_store.save_dot_model(spark, model, where)
-    assert model_store.is_saved(spark, where)
-    again = model_store.load_dot_model(spark, where)
-    a = sorted(embeddings.predict(model, test, rounded=False).collect())
-    b = sorted(embeddings.predict(again, test, rounded=False).collect())
-    assert [r.prediction for r in a] == pytest.approx([r.prediction for r in b])
-
-
-def test_partial_model_is_not_loaded(spark, planted, tmp_path):
-    fit, _, _ = _split(spark, planted)
-    model = embeddings.fit_embeddings(fit, "dot", epochs=1)
-    where = str(tmp_path / "partial")
-    from cinelytics.sources import storage
-    # A save stopped after the vectors: no manifest yet.
-    storage.publish(spark, embeddings.vector_table(model), f"{where}/vectors")
-    assert not model_store.is_saved(spark, where)
+    where, other = str(tmp_path / "model"), {"dot": "neural", "neural": "dot"}[kind]
+    half = embeddings.fit_embeddings(fit.filter("user_id % 2 = 0"), kind, epochs=1)
+    model = embeddings.fit_embeddings(fit, kind, validation=val, epochs=2)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:  # a save that ends after its first tables
+        stopped.setattr(model_store, "history_frame", lambda s, m: type("T", (), {"write": property(stop)})())
+        with pytest.raises(KeyboardInterrupt):
+            model_store.save_model(spark, half, where)
+    assert not model_store.is_saved(spark, where, kind)
     with pytest.raises(FileNotFoundError):
-        model_store.load_dot_model(spark, where)
+        model_store.load_model(spark, where, kind)
+    model_store.save_model(spark, model, where)
+    assert model_store.is_saved(spark, where, kind) and not model_store.is_saved(spark, where, other)
+    again = model_store.load_model(spark, where, kind)
+    assert spark.read.parquet(f"{where}/{kind}/users").count() == again.users.count() == model.users.count()
+    assert [h["val_loss"] for h in again.history] == [h["val_loss"] for h in model.history]
+    keys = ["user_id", "movie_id", "rating"]
+    a, b = (embeddings.predict(m, test, rounded=False).orderBy(*keys).toPandas() for m in (model, again))
+    assert a.prediction.notna().any() and np.allclose(a.prediction, b.prediction, equal_nan=True)
+
+
+def test_quality_does_not_depend_on_the_number_of_blocks(spark, sf001):
+    labelled = models._labelled(spark, sf001).persist()
+    fit, test = models._rows(labelled, "train"), models._rows(labelled, "test")
+    n = fit.count()
+    # Batches shrink with the blocks, so that a block takes as many steps as one of full size.
+    one, many = (models.evaluate(embeddings.fit_embeddings(fit, "dot", rows_per_block=-(-n // blocks),
+                                                           batch_size=500 // blocks), fit, test).first().rmse
+                 for blocks in (1, 45))
+    assert many < 1.02 * one
+    labelled.unpersist()
+
+
+# Columns of every model job.
+JOBS = {
+    "svd_spectrum": "rank singular_value", "approx_svd_spectrum": "rank singular_value", "svd_factors": "kind id vec",
+    "svd_test_scores": "user_id movie_id rating score", "svd_rank_sweep": "k n_cells rmse",
+    "svd_rank1_factor": "movie_id loading", "svd_recommendations": "rank movie_id title score",
+    "recommend_for_users": "user_id rank movie_id title score", "recommend_unseen": "user_id rank movie_id title score",
+    "new_user_recommendations": "user_id rank movie_id title score", "fit_dot_model": "kind id vec",
+    "fit_neural_model": "layer n_in n_out weights bias",
+    "dot_model_evaluation": "n_scored n_unscored mae mse rmse r2 baseline_rmse",
+    "neural_model_evaluation": "n_scored n_unscored mae mse rmse r2 baseline_rmse",
+    "als_dot_model_evaluation": "n_scored n_unscored mae mse rmse r2 baseline_rmse",
+    "predict_ratings": "user_id movie_id rating prediction",
+    "training_history": "model epoch loss val_loss acc val_acc", "model_load_or_fit": "user_id movie_id rating prediction",
+    "neural_model_load_or_fit": "user_id movie_id rating prediction",
+    "dot_model_recommendations": "user_id rank movie_id title score",
+}
+SAVED = {"svd_factors": ("svd", "factors singular_values users movies"),
+         "new_user_recommendations": ("svd", "factors singular_values users movies"),
+         "fit_neural_model": ("neural", "vectors users movies history layers"),
+         "dot_model_evaluation": ("dot", "vectors users movies history"),
+         "neural_model_evaluation": ("neural", "vectors users movies history layers"),
+         "model_load_or_fit": ("dot", "vectors users movies history"),
+         "neural_model_load_or_fit": ("neural", "vectors users movies history layers")}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_model_jobs_return_rows_and_write_their_tables(spark, sf0001, tmp_path, name):
+    where = {"model_dir": str(tmp_path / "saved")} if name in SAVED else {}
+    if name == "svd_rank_sweep":
+        where = {"ranks": (1, 5, 20)}
+    got = getattr(models, name)(spark, sf0001, **where)
+    rows = got.toPandas()
+    assert list(rows.columns) == JOBS[name].split() and len(rows)
+    scores = [c for c in ("score", "rmse", "loss", "singular_value") if c in rows]
+    assert rows[scores].notna().all().all()
+    if "rank" in rows and "user_id" in rows:
+        assert (rows.sort_values(["user_id", "rank"]).groupby("user_id").score.diff().dropna() <= 1e-12).all()
+    if "baseline_rmse" in rows:
+        assert rows.rmse[0] < rows.baseline_rmse[0]
+    if name in SAVED:
+        folder, tables = SAVED[name]
+        for table in tables.split():
+            assert spark.read.parquet(f"{tmp_path}/saved/{folder}/{table}").count(), table
+
+
+def test_new_user_scores_match_the_rank_5_approximation(spark, sf0001, tmp_path):
+    ratings = tables.ratings_log(spark, sf0001)
+    model = svd.fit_svd(ratings, 5)
+    again = svd.project_users(svd.train_cells(ratings), model.movie_factors).withColumnRenamed("vec", "again")
+    rows = model.user_factors.join(again, "user_id").limit(200).toPandas()
+    assert np.allclose(np.stack(rows.vec), np.stack(rows.again))
