@@ -34,9 +34,14 @@ TAGS_CSV = T.StructType([
 ])
 
 
+# What the parser gives for an unquoted empty field, to tell it from quoted empty text.
+_MISSING = "\0"
+
+
 def _reader(spark: SparkSession, schema: T.StructType):
     return (spark.read.schema(schema).option("header", True)
             .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
+            .option("nullValue", _MISSING).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 

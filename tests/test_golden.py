@@ -119,6 +119,15 @@ def test_csv_round_trip_keeps_commas_and_quotes(spark, golden, tmp_path):
     assert sorted(back.collect()) == sorted(both.collect())
 
 
+def test_csv_round_trip_keeps_any_text(spark, tmp_path):
+    texts = [None, "", " ", ' "', "a\\", "\\\"", "line\nbreak\r\nmore\r", " outer ", "x,y", "\u4e2d\U0001F600", "null", '""', "#c"]
+    rows = spark.createDataFrame([(1, k, t, k) for k, t in enumerate(texts)],
+                                 "userId long, movieId long, tag string, timestamp long")
+    csv_files.write_csv(rows, str(tmp_path / "tags"))
+    back = csv_files.read_tags_csv(spark, str(tmp_path / "tags")).orderBy("movie_id").collect()
+    assert [r.tag for r in back] == texts
+
+
 def test_tags_are_read_unchanged(spark, tmp_path):
     # Made-up tag lines with spaces, case variants and a quoted comma.
     path = tmp_path / "tags.csv"
