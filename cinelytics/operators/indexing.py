@@ -6,7 +6,7 @@ Model code needs ids numbered ``0..n-1`` with no gaps.  A global
 three distributed steps:
 
 1. sample the distinct ids once for range boundaries, and give every id the
-   range it falls in with a fixed binary-search expression, so the ranges
+   range it falls in by binary search, so the ranges
    are contiguous and the same on every re-execution;
 2. count the ids per range (one small row per range) and turn the counts
    into starting offsets with a running sum over those few rows;
@@ -27,14 +27,17 @@ def _ranges(df: DataFrame) -> int:
     return max(1, int(conf))
 
 
-def _bucket_of(col: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Column:
-    """Number of boundaries ``<=`` the value, as a balanced tree of comparisons."""
-    hi = len(bounds) if hi is None else hi
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(col < F.lit(bounds[mid]), _bucket_of(col, bounds, lo, mid)) \
-        .otherwise(_bucket_of(col, bounds, mid + 1, hi))
+def _bucket_of(col: Column, bounds: list) -> Column:
+    """Number of boundaries ``<=`` the value, by binary search.
+
+    The boundaries are one constant, so the expression does not grow with their number.
+    """
+    if not bounds:
+        return F.lit(0)
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    edges = F.lit(bounds)
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(edges, at + step - 1) <= col, at + step)
+                       .otherwise(at))
 
 
 def dense_index(df: DataFrame, col: str, out_col: str, ranges: int | None = None) -> DataFrame:

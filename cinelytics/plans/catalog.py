@@ -272,6 +272,13 @@ def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_profile(tables.read_tags(spark, data_dir))
 
 
+def tag_similar_films(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every tagged film, the films with the most similar tags."""
+    from cinelytics.operators import cooccurrence
+
+    return cooccurrence.tag_similar_films(tables.read_tags(spark, data_dir), tables.movies(spark, data_dir), n)
+
+
 def genre_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films that genre charts may misplace, since a genre name is only part of a list element."""
     return genres.genre_match_audit(tables.movies(spark, data_dir))
