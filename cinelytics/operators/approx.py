@@ -1,9 +1,10 @@
 """Approximate aggregates with stated error bounds, for one-pass profiling at scale.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``)
-and percentiles its quantile sketch (``percentile_approx``); both merge
-partial sketches per task, so a hot film or user costs one small sketch per
-task instead of a shuffle of its rows.
+Distinct counts use HyperLogLog sketches and percentiles Spark's quantile
+sketch (``percentile_approx``); both merge partial sketches per task, so a hot
+film or user costs one small sketch per task instead of a shuffle of its rows.
+Counts per film use the sketch that starts small and grows with its content,
+since most films have few raters.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.
+# Relative standard deviation of the whole-table distinct counts.
 PROFILE_RSD = 0.004
-RATERS_RSD = 0.01
+# Binary logarithm of the sketch's registers; the relative standard deviation is below 0.01.
+RATERS_LOG_SIZE = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 # Films whose estimated audience is at most this many users are counted exactly.
@@ -44,7 +46,7 @@ def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     count as rated.
     """
     est = ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", RATERS_RSD).alias("_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", RATERS_LOG_SIZE)).alias("_est"))
     small = est.filter(F.col("_est") <= EXACT_BELOW).select("movie_id")
     exact = (ratings.join(small, "movie_id", "left_semi")
              .groupBy("movie_id", "user_id").agg(F.lit(1).alias("_one"))

@@ -290,3 +290,36 @@ def new_user_recommendations(spark: SparkSession, data_dir: str, model_dir: str
     movies = tables.movies(spark, data_dir)
     recs = topn.top_n_by_dot(people, *topn.catalogue_vectors(films, movies), people.select("user_id"), n)
     return _titled(recs, movies).select("user_id", "rank", "movie_id", "title", "score")
+
+
+def recommender_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5,
+                           n: int = 10) -> DataFrame:
+    """Hit rate, precision and recall of the popularity chart, the SVD and the dot model on held-out ratings.
+
+    All three learn from the same rows and list films that the user has not
+    rated there.  The lists are written to ``lists`` in ``out_dir``.
+    """
+    from cinelytics.operators import charts, comparison, embeddings, topn
+
+    labelled = storage.cut_lineage(_labelled(spark, data_dir).select("user_id", "movie_id", "rating", "split"))
+    fit_rows = _rows(labelled, "train")
+    movies = tables.movies(spark, data_dir)
+    held = storage.cut_lineage(comparison.held_out_films(fit_rows, _rows(labelled, "test"), movies))
+    users = held.select("user_id").distinct()
+    seen = fit_rows.select("user_id", "movie_id").join(users, "user_id", "left_semi")
+
+    # The chart is the same for everybody: one factor, 1 for each user and the score for each film.
+    chart = (users.select("user_id", F.array(F.lit(1.0)).alias("vec")),
+             charts.weighted_scores(fit_rows).select("movie_id", F.array("weighted_score").alias("vec")))
+    by_svd = svd.fit_svd(fit_rows, k, svd.cells_of(fit_rows))
+    by_dot = embeddings.fit_embeddings(fit_rows, "dot")
+    vectors = {"popularity": chart, "svd": (by_svd.user_factors, by_svd.movie_factors),
+               "dot": (by_dot.users.select("user_id", "vec"), by_dot.movies.select("movie_id", "vec"))}
+
+    def write(folder: str) -> None:
+        for method, (people, films) in vectors.items():
+            listed = topn.top_n_by_dot(people, *topn.catalogue_vectors(films, movies), users, n, seen)
+            listed.write.parquet(f"{folder}/method={method}")
+
+    lists = storage.publish_folder(spark, f"{out_dir or storage.fresh_dir(spark, 'comparison')}/lists", write)
+    return comparison.hit_metrics(spark.read.parquet(lists), held, list(vectors), n)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelytics.operators import embeddings, metrics, svd
+from cinelytics.operators import comparison, embeddings, metrics, svd
 from cinelytics.plans import models
 from cinelytics.sources import model_store, tables
 
@@ -193,3 +193,37 @@ def test_new_user_scores_match_the_rank_5_approximation(spark, sf0001, tmp_path)
     again = svd.project_users(svd.train_cells(ratings), model.movie_factors).withColumnRenamed("vec", "again")
     rows = model.user_factors.join(again, "user_id").limit(200).toPandas()
     assert np.allclose(np.stack(rows.vec), np.stack(rows.again))
+
+
+def test_hits_count_held_out_films_once_and_over_all_users(spark):
+    rows = lambda text, columns: spark.createDataFrame([tuple(map(int, r)) for r in text.split()], columns)
+    movies = spark.createDataFrame([(m,) for m in range(1, 9)], "movie_id long")
+    pair = "user_id long, movie_id long"
+    # User 3 has no fit row, film 9 is in no catalogue, and user 1 rated film 1 before.
+    held = comparison.held_out_films(rows("11 21 21 41", pair), rows("11 12 12 13 19 24 32 45", pair), movies)
+    assert sorted(map(tuple, held.collect())) == [(1, 2), (1, 3), (2, 4), (4, 5)]
+    lists = rows("12 13 18 25", pair).selectExpr("'a' AS method", "*").union(
+        rows("17 28", pair).selectExpr("'b' AS method", "*"))
+    got = {r.method: r[1:] for r in comparison.hit_metrics(lists, held, ["a", "b", "c"], n=4).collect()}
+    assert got == {"a": (3, pytest.approx(1 / 3), pytest.approx(2 / 4 / 3), pytest.approx(1 / 3)),
+                   "b": (3, 0, 0, 0), "c": (3, 0, 0, 0)}
+
+
+def test_recommenders_are_compared_on_unrated_films(spark, sf0001, tmp_path):
+    got = models.recommender_comparison(spark, sf0001, str(tmp_path)).toPandas().set_index("method")
+    assert set(got.index) == {"popularity", "svd", "dot"} and got.n_users.nunique() == 1
+    assert (got.hit_rate >= got[["precision", "recall"]].max(axis=1)).all() and got.hit_rate.max() > 0
+    lists = spark.read.parquet(str(tmp_path / "lists"))
+    fit = models._rows(models._labelled(spark, sf0001), "train")
+    assert lists.join(fit, ["user_id", "movie_id"], "left_semi").isEmpty()
+    sizes = lists.groupBy("method", "user_id").count().toPandas()
+    assert sizes["count"].max() == 10 and sizes.method.nunique() == 3
+
+    # The chart's lists are the best-scored films that each user has not rated.
+    from cinelytics.operators import charts
+    movies = tables.movies(spark, sf0001).select("movie_id")
+    chart = [r.movie_id for r in charts.weighted_scores(fit).join(movies, "movie_id", "left_semi")
+             .orderBy(F.desc("weighted_score"), "movie_id").collect()]
+    rated = fit.groupBy("user_id").agg(F.collect_set("movie_id").alias("films")).toPandas().set_index("user_id").films
+    for user, rows in lists.filter("method = 'popularity'").orderBy("rank").toPandas().groupby("user_id"):
+        assert list(rows.movie_id) == [m for m in chart if m not in set(rated[user])][:10]
