@@ -23,7 +23,7 @@ from cinelytics.llm.page_nodes import Page, node_features, read_page
 from cinelytics.runtime import ensure_package
 
 TRAIN_PAGES = 200
-_LAYOUTS = 5  # training layouts per page
+_LAYOUTS = 10  # training layouts per page
 
 
 def _labels(page: Page) -> np.ndarray:

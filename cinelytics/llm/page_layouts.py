@@ -28,10 +28,11 @@ _PARTS = {
 _MAIN = (["article", "article", "main", "div", "section"], ["content", "article-body", "post", "entry-content", "story"])
 
 
-def _element(rng: Random, choice: tuple[list[str], list[str]], inner: str, mark: str) -> str:
+def _element(rng: Random, choice: tuple[list[str], list[str]], inner: str, mark: str, nameless: float = 0.04) -> str:
     tags, names = choice
     tag = rng.choice(tags)
-    plain = tag not in ("div", "section", "p", "ul", "ol") or rng.random() < 0.12
+    # A paragraph without a name is part of the article, so other parts that are paragraphs have one.
+    plain = tag not in ("div", "section", "p", "ul", "ol") or (tag != "p" and rng.random() < nameless)
     name = "" if plain and rng.random() < 0.7 else f' {rng.choice(["class", "id"])}="{rng.choice(names)}"'
     return f"<{tag}{name} {mark}>{inner}</{tag}>"
 
@@ -42,7 +43,8 @@ def _part(rng: Random, part: str, phrase) -> str:
     if part == "menu":
         inner = rng.choice([f"<ul>{links(3, 10)}</ul>", links(3, 8)])
     elif part == "header":
-        inner = f'<a href="/">{phrase(1, 4)}</a>' + rng.choice(["", f"<p>{phrase(3, 9)}</p>", f"<h1>{phrase(1, 4)}</h1>"])
+        inner = (rng.choice([f'<a href="/">{phrase(1, 4)}</a>', phrase(1, 4)])
+                 + rng.choice(["", f"<p>{phrase(3, 9)}</p>", f"<h1>{phrase(1, 4)}</h1>"]))
     elif part == "footer":
         inner = "&copy; " + phrase(2, 25) + rng.choice(["", f"<ul>{links(2, 6)}</ul>", f"<p>{phrase(5, 20)}</p>"])
     elif part == "sidebar":
@@ -71,19 +73,22 @@ def labelled_page(rng: Random, paragraphs: list[str], words: list[str]) -> str:
     body = []
     for text in paragraphs:
         tag = rng.choice(["h2", "div", "blockquote"])
-        body.append(f"<p>{escape(text)}{end}" if rng.random() < 0.9 else f"<{tag}>{escape(text)}</{tag}>")
+        body.append(f"<p {MAIN}>{escape(text)}{end}" if rng.random() < 0.9 else f"<{tag} {MAIN}>{escape(text)}</{tag}>")
         if rng.random() < 0.25:  # articles have very short paragraphs, too
-            body.append(f"<p>{phrase(1, 5)}{end}")
+            body.append(f"<p {MAIN}>{phrase(1, 5)}{end}")
         if rng.random() < 0.08:
-            body.append("<ul>" + "".join(f"<li>{phrase(1, 20)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>")
+            body.append(f"<ul {MAIN}>" + "".join(f"<li>{phrase(1, 20)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>")
     if rng.random() < 0.7:
-        body.insert(0, f"<h1>{phrase(3, 12)}</h1>")
+        title = f"<h1 {MAIN}>{phrase(3, 12)}</h1>"
+        body.insert(0, title if rng.random() < 0.8 else f"<header {MAIN}>{title}</header>")
     if rng.random() < 0.3:
         body.insert(rng.randrange(len(body) + 1), rng.choice(some(["advert", "share", "sidebar", "menu"], 2) or [""]))
     if rng.random() < 0.2:
         body += some(["comments", "share"], 2)
-    main = _element(rng, _MAIN, "".join(body), MAIN)
+    # Some pages have no element around the article.
+    main = "".join(body) if rng.random() < 0.2 else _element(rng, _MAIN, "".join(body), MAIN, nameless=0.3)
     top = some(["menu", "header", "advert", "notice", "form", "sidebar"], 5)
     tail = some(["comments", "advert", "sidebar", "share", "form", "menu", "notice"], 5) + some(["footer"], 1)
     inner = "".join([*top, main, *tail])
-    return f"<html><body>{inner if rng.random() < 0.6 else f'<div>{inner}</div>'}</body></html>"
+    frame = rng.choice(["", ' class="page"', ' id="wrapper"', ' class="site-content"'])
+    return f"<html><body>{inner if rng.random() < 0.5 else f'<div{frame}>{inner}</div>'}</body></html>"

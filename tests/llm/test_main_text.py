@@ -41,6 +41,27 @@ def test_invented_page(model):
         "The second one is not closed <here>, and mentions a link."]
 
 
+# Invented pages that hold one article in different ways; STORY stands for it.
+STORY = """<h1>Bridge plan approved</h1><p>The council met on Tuesday to discuss the new bridge. Several members asked
+for a delay, but the mayor refused.</p><p>Work will start in spring, and it should take about two years.</p>"""
+SHAPES = {
+    "main and aside": "<header><a href=/>News</a><nav><a href=/a>Home</a></nav></header><main>STORY</main><aside><h3>Related"
+                      "</h3><p>Ten things you did not know about bridges, and why they matter.</p></aside>",
+    "no names": "<div><a href=/>Home</a> | <a href=/>News</a></div><div>STORY</div><div>Copyright 2020</div>",
+    "no container": "STORY",
+    "comments inside": "<nav><ul><li><a href=/>Home</a></li></ul></nav><article>STORY<section class='comments'><p>First! This "
+                       "is a reader comment, with some words in it.</p></section></article>",
+    "newsletter inside": "<div class='page'><div class='header'>Site</div><div class='content'>STORY<div class='newsletter'>"
+                         "<p>Subscribe, and never miss a story again.</p></div></div></div>",
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_invented_shapes(model, shape):
+    want = "\n".join(read_page(STORY).texts)
+    assert m.main_text([f"<html><body>{SHAPES[shape].replace('STORY', STORY)}</body></html>"], model) == [want]
+
+
 def test_held_out_layouts(pages, model):
     rng = Random(99)
     texts = [read_page(r.html).texts for r in pages.collect()]
