@@ -28,7 +28,7 @@ _PARTS = {
 _MAIN = (["article", "article", "main", "div", "section"], ["content", "article-body", "post", "entry-content", "story"])
 
 
-def _element(rng: Random, choice: tuple[list[str], list[str]], inner: str, mark: str, nameless: float = 0.04) -> str:
+def _element(rng: Random, choice: tuple[list[str], list[str]], inner: str, mark: str, nameless: float) -> str:
     tags, names = choice
     tag = rng.choice(tags)
     # A paragraph without a name is part of the article, so other parts that are paragraphs have one.
@@ -37,7 +37,7 @@ def _element(rng: Random, choice: tuple[list[str], list[str]], inner: str, mark:
     return f"<{tag}{name} {mark}>{inner}</{tag}>"
 
 
-def _part(rng: Random, part: str, phrase) -> str:
+def _part(rng: Random, part: str, phrase, nameless: float) -> str:
     """One part that is no main text."""
     links = lambda least, most: "".join(f'<li><a href="/">{phrase(1, 4)}</a></li>' for _ in range(rng.randint(least, most)))
     if part == "menu":
@@ -58,7 +58,7 @@ def _part(rng: Random, part: str, phrase) -> str:
         inner = rng.choice([links(2, 5), phrase(4, 15)])
     else:
         inner = rng.choice([phrase(4, 30), f"<p>{phrase(4, 30)}</p>"])
-    return _element(rng, _PARTS[part], inner, REST)
+    return _element(rng, _PARTS[part], inner, REST, nameless)
 
 
 def labelled_page(rng: Random, paragraphs: list[str], words: list[str]) -> str:
@@ -68,7 +68,9 @@ def labelled_page(rng: Random, paragraphs: list[str], words: list[str]) -> str:
         at = rng.randrange(max(1, len(words) - n))
         return escape(" ".join(words[at:at + n]))
 
-    some = lambda parts, most: [_part(rng, p, phrase) for p in rng.sample(parts, rng.randint(0, min(most, len(parts))))]
+    def some(parts: list[str], most: int, nameless: float = 0.04) -> list[str]:
+        return [_part(rng, p, phrase, nameless) for p in rng.sample(parts, rng.randint(0, min(most, len(parts))))]
+
     end = rng.choice(["</p>", "</p>", ""])
     body = []
     for text in paragraphs:
@@ -82,13 +84,13 @@ def labelled_page(rng: Random, paragraphs: list[str], words: list[str]) -> str:
         title = f"<h1 {MAIN}>{phrase(3, 12)}</h1>"
         body.insert(0, title if rng.random() < 0.8 else f"<header {MAIN}>{title}</header>")
     if rng.random() < 0.3:
-        body.insert(rng.randrange(len(body) + 1), rng.choice(some(["advert", "share", "sidebar", "menu"], 2) or [""]))
-    if rng.random() < 0.2:
-        body += some(["comments", "share"], 2)
+        body.insert(rng.randrange(len(body) + 1), rng.choice(some(["advert", "share", "sidebar", "menu"], 2, 0) or [""]))
+    if rng.random() < 0.2:  # inside an article, what has no name belongs to it
+        body += some(["comments", "share"], 2, 0)
     # Some pages have no element around the article.
-    main = "".join(body) if rng.random() < 0.2 else _element(rng, _MAIN, "".join(body), MAIN, nameless=0.3)
+    main = "".join(body) if rng.random() < 0.2 else _element(rng, _MAIN, "".join(body), MAIN, 0.3)
     top = some(["menu", "header", "advert", "notice", "form", "sidebar"], 5)
     tail = some(["comments", "advert", "sidebar", "share", "form", "menu", "notice"], 5) + some(["footer"], 1)
     inner = "".join([*top, main, *tail])
-    frame = rng.choice(["", ' class="page"', ' id="wrapper"', ' class="site-content"'])
+    frame = rng.choice(["", ' class="page"', ' id="wrapper"'])
     return f"<html><body>{inner if rng.random() < 0.5 else f'<div{frame}>{inner}</div>'}</body></html>"

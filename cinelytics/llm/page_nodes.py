@@ -36,7 +36,7 @@ KINDS = [set(words.split()) for words in (
     "share social follow newsletter subscribe",
     "comment comments discussion reply replies disqus respond",
     "form search login signup fieldset contact",
-    "article main content post entry story body text page",
+    "article main content post entry story body text",
 )]
 _KIND_OF = {word: 1 << k for k, words in enumerate(KINDS) for word in words}
 _SHAPES = [{"p"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "dl"}, {"li", "dt", "dd"},
