@@ -42,8 +42,10 @@ def fit(pages: DataFrame, train_pages: int = TRAIN_PAGES) -> Trees:
 
     Without any text the model is fitted on a placeholder, and names decide.
     """
-    sample = (pages.filter(F.col("html").isNotNull()).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id", "html").limit(train_pages).collect())
+    # Only a few times as many pages as wanted are sorted, so the rest stays in its tasks at any table size.
+    place = F.pmod(F.xxhash64("page_id"), F.lit(max(pages.count(), 1)))
+    sample = (pages.filter(F.col("html").isNotNull() & (place < 4 * train_pages)).select("page_id", "html")
+              .orderBy(place, "page_id", "html").limit(train_pages).collect())
     texts = [t for t in (read_page(r.html).texts for r in sample) if t] or [["No text."]]
     rng = Random(11)
     made = []
