@@ -1,10 +1,11 @@
 """Finding licence notices in texts.
 
 Templates of common notices are indexed by word: each word lists the templates
-it occurs in and at which position.  In a text, the licence words that are
-rarest across all texts propose where a template could start, all its licence
-words at matching positions add up to the share of the template that is there,
-and the template counts when that share is high and its key phrase is present.
+it occurs in and at which position.  In a text, every licence word proposes
+where a template could start.  The words that propose the same start add up to
+the share of the template that is there, where words that are rare across all
+texts weigh more, and the template counts when that share is high and its key
+phrase is present.
 
 The phrases that name a licence outright are counted wherever they stand.
 """
@@ -41,7 +42,6 @@ TEMPLATES = [
     ("cc-by", "licensed under a creative commons attribution", "creative commons attribution"),
 ]
 SHARE = 0.8
-RARE_WORDS = 8
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -89,17 +89,14 @@ def scan(docs: DataFrame) -> DataFrame:
     seen = read.select(F.explode("licence_words").alias("word")).groupBy("word").count().collect()  # the vocabulary
     total = max(read.count(), 1)
     rarity = {w: math.log(1 + total) for w in vocabulary} | {r.word: math.log((1 + total) / r["count"]) for r in seen}
-    by_word = F.create_map(*(F.lit(x) for item in rarity.items() for x in item))
 
     found = read.filter("hits is not null").select(
-        "row", "hits", *(_stands(key).alias(f"k{n}") for n, key in enumerate(keys)),
-        F.transform(F.slice(F.sort_array(F.transform("licence_words", lambda w: F.struct(by_word[w], w.alias("word"))),
-                                         asc=False), 1, RARE_WORDS), lambda x: x["word"]).alias("rare"))
+        "row", "hits", *(_stands(key).alias(f"k{n}") for n, key in enumerate(keys)))
     present = F.array_compact(F.array(*(F.when(F.size(f"k{n}") > 0, F.lit(key)) for n, key in enumerate(keys))))
     base = [(keys.index(p), label) for p, label in PHRASES.items()]
     starts = F.concat(*(F.col(f"k{n}") for n, _ in base))
     phrases = found.select(
-        "row", "hits", "rare", present.alias("keys"), F.size(starts).cast("long").alias("n_base"),
+        "row", "hits", present.alias("keys"), F.size(starts).cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_compact(F.array(*(F.when(F.size(f"k{n}") > 0, F.lit(label)) for n, label in base))).alias("base"))
 
@@ -108,18 +105,17 @@ def scan(docs: DataFrame) -> DataFrame:
         [(word, n, at, label, key, rarity[word] / weight[n]) for n, (label, text, key) in enumerate(TEMPLATES)
          for at, word in enumerate(text.split())],
         "word string, template int, place long, label string, key string, part double")
-    matched = (phrases.select("row", "rare", "keys", F.explode("hits").alias("hit"))
-               .select("row", "rare", "keys", "hit.at", "hit.word").join(F.broadcast(postings), "word")
+    matched = (phrases.select("row", "keys", F.explode("hits").alias("hit"))
+               .select("row", "keys", "hit.at", "hit.word").join(F.broadcast(postings), "word")
                .filter(F.array_contains("keys", F.col("key")))
                .groupBy("row", "template", "label", (F.col("at") - F.col("place")).alias("start"))
-               .agg(F.sum("part").alias("share"), F.max(F.array_contains("rare", F.col("word"))).alias("proposed"))
-               .filter("proposed").groupBy("row")
+               .agg(F.sum("part").alias("share")).groupBy("row")
                .agg(F.max("share").alias("share"),
                     F.collect_set(F.when(F.col("share") >= SHARE, F.col("label"))).alias("notices")))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     none = F.array().cast("array<string>")
     return (read.select("row", "doc_id", "n_words")
-            .join(phrases.drop("hits", "rare", "keys").join(matched, "row", "left"), "row", "left")
+            .join(phrases.drop("hits", "keys").join(matched, "row", "left"), "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
                     "first_word", "last_word", joined(F.coalesce("base", none)).alias("base_labels"),
                     joined(F.concat(F.coalesce("base", none), F.coalesce("notices", none))).alias("labels"),

@@ -17,6 +17,15 @@ def test_phrases_and_notices(spark):
     assert rows[0][6] == 1 and rows[8][6] == 0 and all(0 <= r[6] <= 1 for r in rows)
 
 
+def test_every_notice_of_a_text_counts(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."
+    every = " and then ".join(text for _, text, _ in licenses.TEMPLATES)
+    texts = [f"{grant} Licensed under CC BY 4.0.", every, f"{every} {'filler ' * 3000} {every}"]
+    rows = licenses.scan(documents(spark, texts)).orderBy("doc_id").collect()
+    labels = ",".join(sorted({label for label, _, _ in licenses.TEMPLATES}))
+    assert [(r.labels, r.score) for r in rows] == [("cc-by,mit", 1), (labels, 1), (labels, 1)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert licenses.scan(odd_docs).count() == odd_docs.count()
     assert licenses.scan(no_docs).count() == 0
