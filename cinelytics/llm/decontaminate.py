@@ -4,13 +4,14 @@ A document leaks an item when some window with as many words as the item has a
 weighted Jaccard similarity of at least 0.8 to it, over five-word shingles
 weighted by how often they occur.
 
-Such a window shares shingles with the item, so only windows that line up a
-shared shingle with its place in an item are looked at; no other can reach the
-similarity.  The SimHash of each window is looked up in tables over blocks of
-the fingerprint: two fingerprints within the radius differ by no more than the
-radius divided by the number of blocks in at least one block, so the tables
-return every item within the radius.  The items found are then compared with
-the window exactly.
+Such a window shares most of its shingles with the item, in whatever order they
+stand.  So the shingles that occur in items of a length are counted in every
+window of that length, and only windows with enough of them are looked at; no
+other can reach the similarity.  The SimHash of each window is looked up in
+tables over blocks of the fingerprint: two fingerprints within the radius
+differ by no more than the radius divided by the number of blocks in at least
+one block, so the tables return every item within the radius.  The items found
+are then compared with the window exactly.
 
 The benchmark is handed to the tasks in blocks of bounded size; a benchmark
 larger than one block costs one more pass over the documents per block.
@@ -73,18 +74,18 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str]]):
         self.ids, self.lengths, self.shingles = [], [], []
-        self.places = defaultdict(set)
+        self.lengths_with = defaultdict(set)
         self.vocabulary = set()
         for item_id, text in items:
             words = words_of(text)
             if len(words) < SHINGLE:
                 continue
-            for at in range(len(words) - SHINGLE + 1):
-                self.places[b" ".join(words[at:at + SHINGLE])].add((at, len(words)))
             self.vocabulary.update(words)
             self.ids.append(item_id)
             self.lengths.append(len(words))
             self.shingles.append(_shingles(words))
+            for shingle in self.shingles[-1]:
+                self.lengths_with[shingle].add(len(words))
         self.prints = np.array([simhash(s) for s in self.shingles], dtype=np.uint8).reshape(-1, _PARTS)
         # Bit p of near[value, p] lists the items whose block p is close to the value.
         values = np.arange(256, dtype=np.uint8)
@@ -97,27 +98,43 @@ class ItemIndex:
         return found[np.bitwise_count(self.prints[found] ^ code).sum(axis=1) <= RADIUS]
 
     def windows(self, words: list[bytes]) -> set[tuple[int, int]]:
-        """Start and length of every window that lines up a shared shingle with an item."""
+        """Start and length of every window with enough shingles of items to reach the similarity."""
         known = bytes(map(self.vocabulary.__contains__, words))
-        out = set()
+        places = defaultdict(list)
         for run in _RUN.finditer(known):
             for at in range(run.start(), run.end() - SHINGLE + 1):
-                for offset, length in self.places.get(b" ".join(words[at:at + SHINGLE]), ()):
-                    out.add((max(0, min(at - offset, len(words) - length)), length))
+                for length in self.lengths_with.get(b" ".join(words[at:at + SHINGLE]), ()):
+                    places[length].append(at)
+        out = set()
+        for length, found in places.items():
+            whole = length - SHINGLE + 1
+            held = min(whole, len(words) - SHINGLE + 1)
+            # From shared / (whole + held - shared) >= SIMILARITY, with room for rounding.
+            needed = math.ceil(SIMILARITY * (whole + held) / (1 + SIMILARITY) - 1e-6)
+            after = 0  # the windows before this start are done
+            for first, last in zip(found, found[needed - 1:]):
+                starts = range(max(after, last - held + 1), min(first, max(0, len(words) - length)) + 1)
+                out.update((start, length) for start in starts)
+                after = max(after, starts.stop)
         return out
 
     def leaks(self, text: str) -> list[tuple[object, float, int, int]]:
-        """The items a text leaks: id, similarity, and first word and length of the best window."""
+        """The items a text leaks: id, similarity, and first word and length of the best window.
+
+        Of equally similar windows, the first that opens with words of the item is best.
+        """
         words = words_of(text)
         best = {}
         for start, length in sorted(self.windows(words)):
             shingles = _shingles(words[start:start + length])
+            opening = b" ".join(words[start:start + SHINGLE])
             for item in self.within_radius(simhash(shingles)).tolist():
                 if self.lengths[item] == length:
                     alike = similarity(shingles, self.shingles[item])
-                    if alike >= SIMILARITY and alike > best.get(item, (0,))[0]:
-                        best[item] = (alike, start, length)
-        return [(self.ids[item], *found) for item, found in sorted(best.items())]
+                    rank = alike, opening in self.shingles[item]
+                    if alike >= SIMILARITY and rank > best.get(item, ((0,),))[0]:
+                        best[item] = (rank, start, length)
+        return [(self.ids[item], rank[0], *window) for item, (rank, *window) in sorted(best.items())]
 
 
 def _indexes(benchmark: DataFrame) -> Iterator:

@@ -27,6 +27,8 @@ def test_finds_what_brute_force_finds(spark):
         words = item.split()
         texts += [f"{passage(20)} {item.upper()}! {passage(9)}", item, " ".join(words[:-1]), " ".join(words[3:]),
                   f"{passage(5)} {' '.join(words[:len(words) // 2])} extra {' '.join(words[len(words) // 2:])}"]
+        for moved in (2, 8, len(words) // 2):  # the first words stand after the others
+            texts.append(f"{passage(15)} {' '.join(words[moved:] + words[:moved])} {passage(15)}")
     texts += [None, "", "too short item"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in d.find_leaks(documents(spark, texts), benchmark).collect()}
@@ -34,6 +36,12 @@ def test_finds_what_brute_force_finds(spark):
     assert found == wanted and len(wanted) >= 10
 
 
+def test_finds_a_passage_whose_first_sentence_has_moved():
+    item = [f"w{k}" for k in range(50)]
+    text = " ".join([*map(str, range(70)), *item[8:], *item[:8], *map(str, range(70, 140))])
+    assert d.ItemIndex([(1, " ".join(item))]).leaks(text) == [(1, 42 / 50, 70, 50)]
+
+
 def test_radius_covers_blocks():
     index = d.ItemIndex([(k, passage(40)) for k in range(30)])
     for item in range(30):
