@@ -59,18 +59,20 @@ def fingerprint(text: bytes, length: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed long) of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int, *others: str) -> DataFrame:
+    """``doc_id``, any ``others`` and ``fingerprint`` (as a signed long) of every row; a null text counts as empty."""
     ensure_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text.as_py() or b"", shingle) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())],
-                                  names=["doc_id", "fingerprint"])
+            *kept, texts = batch.columns
+            prints = [fingerprint(text.as_py() or b"", shingle) for text in texts]
+            yield pa.record_batch([*kept, pa.array(prints, pa.int64())], names=names)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), *others, F.col("text").cast("binary"))
+    schema = rows.drop("text").schema.add("fingerprint", "long")
+    names = schema.names
+    return rows.mapInArrow(run, schema)
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -123,6 +125,20 @@ def _links_between_groups(prints: DataFrame, max_bits: int) -> DataFrame:
     return left.join(right, near).select(F.col("a_print").alias("a"), F.col("b_print").alias("b"))
 
 
+def _grouped(hashed: DataFrame, key: Column, max_bits: int) -> DataFrame:
+    """``print, first, root`` of each distinct fingerprint: its smallest ``key``, and what its group shares."""
+    distinct = stored(hashed.groupBy(F.col("fingerprint").alias("print")).agg(F.min(key).alias("first")),
+                      "distinct-fingerprints")
+    prints = distinct.select("print")
+    stars = components(_links_to_smallest(prints, max_bits))
+    grouped = (prints.join(stars.withColumnRenamed("node", "print"), "print", "left")
+               .select("print", F.coalesce("root", "print").alias("root")))
+    star_links = stars.toDF("a", "b")
+    links = star_links.union(_links_between_groups(stored(grouped, "stars"), max_bits))
+    return (distinct.join(components(links).withColumnRenamed("node", "print"), "print", "left")
+            .select("print", "first", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Groups of documents whose fingerprints form chains of at most ``max_bits`` differing bits.
 
@@ -133,17 +149,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     gets the id of its group, null when no member has one.
     """
     hashed = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(hashed.groupBy(F.col("fingerprint").alias("print"))
-                      .agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    prints = distinct.select("print")
-    stars = components(_links_to_smallest(prints, max_bits))
-    grouped = (prints.join(stars.withColumnRenamed("node", "print"), "print", "left")
-               .select("print", F.coalesce("root", "print").alias("root")))
-    star_links = stars.toDF("a", "b")
-    links = star_links.union(_links_between_groups(stored(grouped, "stars"), max_bits))
-    roots = (distinct.join(components(links).withColumnRenamed("node", "print"), "print", "left")
-             .select("print", "first_id", F.coalesce("root", "print").alias("root")))
-    smallest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    roots = _grouped(hashed, F.col("doc_id"), max_bits)
+    smallest = roots.groupBy("root").agg(F.min("first").alias("component_id"))
     named = roots.join(smallest, "root").select(F.col("print").alias("fingerprint"), "component_id")
     return (hashed.join(named, "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
@@ -151,11 +158,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with exactly one row of each near-duplicate group: one with the smallest doc_id.
 
-    All columns are kept.  Rows that repeat a doc_id stay or go together; rows
-    without a doc_id stay.
+    All columns are kept.  Rows are told apart by a number of their own, so a
+    repeated row goes, and rows that share a doc_id but not their text are
+    judged each by its text.  A row without a doc_id stays only when no row of
+    its group has one.
     """
-    copies = (near_duplicates(docs, shingle, max_bits)
-              .filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti")
+    # Written down with the rows, as numbers given anew could fall on other rows.
+    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    hashed = stored(fingerprints(numbered.select("doc.doc_id", "doc.text", "row"), shingle, "row"), "fingerprints")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    firsts = _grouped(hashed, key, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    return numbered.join(firsts.select("first.row"), "row", "left_semi").select("doc.*")

@@ -53,13 +53,22 @@ def test_odd_rows_and_removal(spark, odd_docs, no_docs):
     assert found.set_index("doc_id").component_id[5] == 4
     assert set(found[found.fingerprint == "0" * 16].component_id) == {1}
     kept = simhash.drop_near_duplicates(odd_docs)
-    assert kept.columns == ["doc_id", *[c for c in odd_docs.columns if c != "doc_id"]]
+    assert kept.schema == odd_docs.schema
     ids = [r.doc_id for r in kept.collect()]
-    assert 5 not in ids and 3 not in ids and ids.count(4) == 2 and None in ids
+    assert sorted(ids) == sorted(set(found.component_id))
+    assert 5 not in ids and 3 not in ids and ids.count(4) == 1 and None not in ids
     assert simhash.near_duplicates(no_docs).count() == 0
     assert simhash.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_removal_keeps_one_row_per_group_when_ids_repeat(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in ("ash", "elm", "oak"))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, two), (None, "no id, text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
+
+
 def test_fingerprint_in_blocks(monkeypatch):
     text = " ".join(map(str, range(500))).encode()
     whole = simhash.fingerprint(text, 4)
