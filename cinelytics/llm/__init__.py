@@ -12,6 +12,9 @@ Each module holds one operator on DataFrames of documents or web pages:
 * ``line_quality``    learned document quality from labelled lines
 * ``token_edits``     token counts that follow edits
 * ``main_text``       extracting the article from a web page
+* ``merkle``          proving row by row that a copy of a dataset is unchanged
+* ``sentence_pieces`` SentencePiece ids of texts, and back
+* ``periodic_runs``   passages that repeat themselves
 
 ``queries`` applies them to the tables of a data folder.
 """

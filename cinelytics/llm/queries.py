@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, licenses, line_quality, main_text, packing, simhash, url_rules, warc
+from cinelytics.llm import (decontaminate, licenses, line_quality, main_text, packing, sentence_pieces, simhash,
+                            url_rules, warc)
 from cinelytics.llm.scratch import scratch_folder, stored
 from cinelytics.llm.tokens import default_tokenizer
 from cinelytics.sources.tables import table_path
@@ -90,3 +91,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page."""
     pages = _table(spark, data_dir, "pages")
     return main_text.extract(pages, main_text.fit(pages))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as counts and digests."""
+    model = sentence_pieces.default_model()
+    encoded = sentence_pieces.encode(_table(spark, data_dir, "documents"), model)
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
