@@ -3,21 +3,20 @@
 The library turns every space into a marker and puts one before the text.  When
 no piece of the model has a marker behind another character, no piece crosses
 from one marked word into the next, so the ids of a text are those of its
-marked words one after another.  Each worker keeps a table of the words it has
-met: the library sees a word once, and ids are joined by position from the
-table.  Decoding does the same with the ids between two markers.
+marked words one after another.  The distinct words of about ``WORK_BYTES`` of
+text form a table: the library sees each of them once, and ids are joined by
+position from the table.  Decoding joins the texts of the pieces in the same way.
 
-The tables live in the workers, so neither texts nor words are shuffled.  They
-are emptied when they reach ``TABLE_CHARS``, which changes no result.
+A table for the whole corpus would grow with it, and every word would have to be
+shuffled to it and back, for little gain: most words come again within a table.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,7 @@ from cinelytics.llm.batches import in_pieces
 from cinelytics.runtime import ensure_package
 
 MARKER = "▁"
-TABLE_CHARS = 2_000_000
-_MARKED_WORD = re.compile(f"[ {MARKER}]*[^ {MARKER}]+|[ {MARKER}]+")
+WORK_BYTES = 8_000_000
 
 
 def default_model() -> str:
@@ -38,31 +36,14 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-class _Table(dict):
-    """What the library makes of each key; ``work`` takes a list of keys that are not known yet."""
+def _joined(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries ``which`` of a table one after another, and where each ends, from 0 on.
 
-    def __init__(self, work: Callable[[list], Iterable]):
-        super().__init__()
-        self.work = work
-        self.size = 0
-
-    def joined(self, rows: list[list], empty: bytes | str) -> list:
-        """For each row of keys, their values one after another."""
-        if self.size > TABLE_CHARS:
-            self.clear()
-            self.size = 0
-        new = [key for key in set().union(*rows) if key not in self]
-        self.update(zip(new, self.work(new)))
-        self.size += sum(map(len, new))
-        return [empty.join(map(self.__getitem__, row)) for row in rows]
-
-
-def _octets(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _numbers(ids: bytes) -> tuple[int, ...]:
-    return struct.unpack(f"<{len(ids) // 4}I", ids)
+    The table holds its entries in ``values`` without gaps, each of its size.
+    """
+    starts, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends
 
 
 class PieceCodec:
@@ -70,52 +51,72 @@ class PieceCodec:
 
     def __init__(self, path: str):
         self.model = SentencePieceProcessor(model_file=path)
-        pieces = [self.model.id_to_piece(n) for n in range(self.model.vocab_size())]
+        numbers = range(self.model.vocab_size())
+        pieces = [self.model.id_to_piece(n) for n in numbers]
         # Words can be taken apart only if the model also keeps every character as it is.
         probe = "  a  BÅﬁ \t "
         self.by_word = (not any(MARKER in p.lstrip(MARKER) for p in pieces)
                         and self.model.decode(self.model.encode(probe)) == probe)
+        # What each id adds to a text; a piece of one byte may be a part of a character.
+        self.silent = np.array([self.model.is_control(n) for n in numbers])
         self.marked = np.array([p.startswith(MARKER) for p in pieces])
-        self.words = _Table(self._encode_words)
-        self.spans = _Table(self._decode_spans)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        # The library puts the first marker back, but not before an empty text.
-        marker = [self.model.piece_to_id(MARKER)]
-        return (_octets(ids or marker) for ids in self.model.encode([w[1:] for w in words], num_threads=1))
-
-    def _decode_spans(self, spans: list[bytes]) -> Iterator[str]:
-        ids = [_numbers(span) for span in spans]
-        texts = self.model.decode([list(row) for row in ids], num_threads=1) if ids else []
-        # The library drops the first marker.
-        return (" " + text if self.marked[row[0]] else text for row, text in zip(ids, texts))
+        texts = [b"" if self.silent[n] else bytes([int(p[1:-1], 16)]) if self.model.is_byte(n)
+                 else self.model.decode([n]).encode() if self.model.is_unknown(n) else p.replace(MARKER, " ").encode()
+                 for n, p in zip(numbers, pieces)]
+        self.sizes = np.array([len(t) for t in texts])
+        self.octets = np.frombuffer(b"".join(texts), dtype=np.uint8)
+
+    def _marked_words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The marked words of all texts one after another, and where each text's words end."""
+        marked = [(" " + text.replace(MARKER, " ")).encode() if text else b"" for text in texts]
+        data = np.frombuffer(b"".join(marked), dtype=np.uint8)
+        space = data == 32
+        first = space.copy()
+        first[1:] &= ~space[:-1]
+        ends = np.cumsum([len(text) for text in marked])
+        first[ends[:-1][ends[:-1] < len(data)]] = True
+        starts = np.append(np.flatnonzero(first), len(data))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        return words, np.searchsorted(starts, ends)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if not self.by_word:
-            return [_octets(ids) for ids in self.model.encode(texts, num_threads=1)]
-        return self.words.joined([_MARKED_WORD.findall(" " + text) if text else [] for text in texts], b"")
+            return [np.array(ids, dtype="<u4").tobytes() for ids in self.model.encode(texts, num_threads=1)]
+        words, ends = self._marked_words(texts)
+        table = words.dictionary_encode()
+        # The library puts the first marker back, but not before an empty text.
+        marker = [self.model.piece_to_id(MARKER)]
+        known = [ids or marker for ids in self.model.encode(
+            [word[1:].decode() for word in table.dictionary.to_pylist()], num_threads=1)]
+        sizes = np.array([len(ids) for ids in known], dtype=np.int64)
+        ids, after = _joined(np.fromiter(chain.from_iterable(known), dtype="<u4"), sizes, table.indices.to_numpy())
+        cuts = after[ends].tolist()
+        return [ids[lo:hi].tobytes() for lo, hi in zip([0, *cuts], cuts)]
 
     def decode(self, rows: list[bytes]) -> list[str]:
         """The text of each row of ids, as the library's ``decode`` gives it."""
-        if not self.by_word:
-            return [self.model.decode(list(_numbers(ids))) for ids in rows]
-        texts = self.spans.joined([self._cut(ids) for ids in rows], "")
-        return [text[1:] if self._opens_with_marker(ids) else text for ids, text in zip(rows, texts)]
-
-    def _cut(self, ids: bytes) -> list[bytes]:
-        """``ids`` cut before each piece that begins with a marker."""
-        starts = (4 * np.flatnonzero(self.marked[np.frombuffer(ids, dtype="<u4")])).tolist()
-        if ids and starts[:1] != [0]:
-            starts.insert(0, 0)
-        return [ids[lo:hi] for lo, hi in zip(starts, [*starts[1:], len(ids)])]
-
-    def _opens_with_marker(self, ids: bytes) -> bool:
-        """Whether a marker is the first thing to give text; begin and end ids give none."""
-        for (n,) in struct.iter_unpack("<I", ids):
-            if not self.model.is_control(n):
-                return bool(self.marked[n])
-        return False
+        ids = np.frombuffer(b"".join(rows), dtype="<u4")
+        joined, after = _joined(self.octets, self.sizes, ids)
+        octets = joined.tobytes()
+        edges = np.cumsum([0, *(len(row) // 4 for row in rows)])
+        cuts = after[edges].tolist()
+        texts = []
+        for row, lo, hi in zip(rows, cuts, cuts[1:]):
+            numbers = np.frombuffer(row, dtype="<u4")
+            heard = np.flatnonzero(~self.silent[numbers])
+            text = None
+            if self.by_word and (not len(heard) or heard[-1] - heard[0] < len(heard)):
+                try:
+                    text = octets[lo:hi].decode()
+                except UnicodeDecodeError:
+                    pass
+            if text is None:  # bytes that form no character, or that another id may keep apart
+                text = self.model.decode(numbers.tolist())
+            elif text and self.marked[numbers[heard[0]]]:  # the library drops the first marker
+                text = text[1:]
+            texts.append(text)
+        return texts
 
 
 @lru_cache(maxsize=2)
@@ -131,7 +132,7 @@ def _mapped(rows: DataFrame, source: str, target: str, kind: str, work: Callable
     arrow = pa.binary() if kind == "binary" else pa.string()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, source):
+        for batch in in_pieces(batches, source, WORK_BYTES):
             *kept, values = batch.columns
             yield pa.record_batch([*kept, pa.array(work(values.to_pylist()), arrow)], names=schema.names)
 
@@ -146,8 +147,8 @@ def encode(docs: DataFrame, model: str, begin: bool = True, end: bool = True) ->
     """
     def work(texts: list[str | None]) -> list[bytes]:
         pieces = codec(model)
-        first = _octets([pieces.model.bos_id()] if begin else [])
-        last = _octets([pieces.model.eos_id()] if end else [])
+        first, last = (np.array([n] if wanted else [], dtype="<u4").tobytes()
+                       for n, wanted in ((pieces.model.bos_id(), begin), (pieces.model.eos_id(), end)))
         return [first + ids + last for ids in pieces.encode([text or "" for text in texts])]
 
     return _mapped(docs.select("doc_id", "text"), "text", "ids", "binary", work)

@@ -31,10 +31,9 @@ def test_any_ids_decode_as_in_the_library(codec):
     assert codec.decode([struct.pack(f"<{len(r)}I", *r) for r in rows]) == [codec.model.decode(r) for r in rows]
 
 
-def test_results_do_not_depend_on_the_table(codec, monkeypatch):
-    texts = [f"word{k} and word{k % 7}" for k in range(300)]
+def test_results_do_not_depend_on_the_batch(codec, monkeypatch):
+    texts = ["", *(f"word{k} and word{k % 7}" + " " * (k % 3) for k in range(300)), "", " ", ""]
     before = codec.encode(texts)
-    monkeypatch.setattr(sp, "TABLE_CHARS", 10)
     assert [codec.encode([t])[0] for t in texts] == before
     monkeypatch.setattr(codec, "by_word", False)
     assert codec.encode(texts) == before
