@@ -17,6 +17,9 @@ from cinelytics.operators import svd
 from cinelytics.operators.indexing import movie_index, user_index
 from cinelytics.sources import storage, tables
 
+FIT_EPOCHS = 10
+UPDATE_EPOCHS = 3  # of a saved model, after its ratings have changed
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.ratings_log(spark, data_dir)
@@ -143,13 +146,14 @@ def evaluate(model, fit_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.when(on, (y - F.col("_mean")) ** 2))).alias("baseline_rmse"))
 
 
-def _fit(spark: SparkSession, data_dir: str, kind: str, with_validation: bool = False):
+def _fit(spark: SparkSession, data_dir: str, kind: str, with_validation: bool = False, start=None):
     from cinelytics.operators import embeddings
 
     labelled = _labelled(spark, data_dir)
     fit_rows = _rows(labelled, "train")
     validation = _rows(labelled, "validation") if with_validation else None
-    model = embeddings.fit_embeddings(fit_rows, kind, validation=validation)
+    model = embeddings.fit_embeddings(fit_rows, kind, validation=validation, start=start,
+                                      epochs=UPDATE_EPOCHS if start else FIT_EPOCHS)
     return model, labelled, fit_rows
 
 
@@ -161,11 +165,11 @@ def fit_dot_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.vector_table(model)
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str, kind: str, model_dir: str):
+def _fit_and_save(spark: SparkSession, data_dir: str, kind: str, model_dir: str, start=None):
     """Fit with the validation rows watched, and save vectors, dictionaries, layers and history."""
     from cinelytics.sources import model_store
 
-    model, labelled, fit_rows = _fit(spark, data_dir, kind, with_validation=True)
+    model, labelled, fit_rows = _fit(spark, data_dir, kind, with_validation=True, start=start)
     model_store.save_model(spark, model, model_dir)
     return model_store.load_model(spark, model_dir, kind), labelled, fit_rows
 
@@ -232,15 +236,30 @@ def dot_model_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
             .select("user_id", "rank", "movie_id", "title", "score"))
 
 
+def _content(ratings: DataFrame) -> str:
+    """A short name for the rows of a ratings table, the same in any order."""
+    row = ratings.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*ratings.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr(tuple(map(str, row))).encode()).hexdigest()[:12]
+
+
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where models of a data folder live by default, with one folder for each state of its ratings."""
+    return f"{storage.shared_root(spark)}/models/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _load_or_fit(spark: SparkSession, data_dir: str, kind: str, model_dir: str | None) -> DataFrame:
     from cinelytics.operators import embeddings
     from cinelytics.sources import model_store
 
+    start = None
     if model_dir is None:
-        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-        model_dir = f"{storage.shared_root(spark)}/models/{tag}"
+        folder = _model_folder(spark, data_dir)
+        model_dir = f"{folder}/{_content(_ratings(spark, data_dir))}"
+        if not model_store.is_saved(spark, model_dir, kind):
+            earlier = [d for d in storage.newest_first(spark, folder) if model_store.is_saved(spark, d, kind)]
+            start = model_store.load_model(spark, earlier[0], kind) if earlier else None
     if not model_store.is_saved(spark, model_dir, kind):
-        _fit_and_save(spark, data_dir, kind, model_dir)
+        _fit_and_save(spark, data_dir, kind, model_dir, start)
     model = model_store.load_model(spark, model_dir, kind)
     return (embeddings.predict(model, _rows(_labelled(spark, data_dir), "test"), rounded=True)
             .select("user_id", "movie_id", "rating", "prediction"))
@@ -249,15 +268,16 @@ def _load_or_fit(spark: SparkSession, data_dir: str, kind: str, model_dir: str |
 def model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score held-out rows with a saved dot model, fitting and saving it first if absent.
 
-    Without ``model_dir`` the model lives under the shared checkpoint folder
-    in a location derived from ``data_dir``, so a rerun on the same data
-    loads it instead of fitting again.
+    Without ``model_dir`` the model lives under the shared checkpoint folder, in
+    a location named by ``data_dir`` and the content of its ratings.  A rerun on
+    the same ratings loads it; after a change, training goes on from the latest
+    saved vectors for ``UPDATE_EPOCHS`` passes.
     """
     return _load_or_fit(spark, data_dir, "dot", model_dir)
 
 
 def neural_model_load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score held-out rows with a saved neural model, fitting and saving it first if absent."""
+    """Score held-out rows with a saved neural model, fitting, updating and saving it as the dot model."""
     return _load_or_fit(spark, data_dir, "neural", model_dir)
 
 
@@ -274,12 +294,13 @@ def new_user_recommendations(spark: SparkSession, data_dir: str, model_dir: str
     """Top ``n`` catalogued films for people known only from uploads, by the saved SVD film factors.
 
     A new user's ratings times the film factors give the vector that the model
-    would have for them, so nothing is fitted again when ``model_dir`` holds a model.
+    would have for them, so nothing is fitted again once a model is saved: in
+    ``model_dir`` or, without it, in the folder of ``data_dir`` and its ratings.
     """
     from cinelytics.operators import topn
     from cinelytics.sources import uploads
 
-    out = model_dir or storage.fresh_dir(spark, "svd-model")
+    out = model_dir or f"{_model_folder(spark, data_dir)}/{_content(_ratings(spark, data_dir))}/rank-{k}"
     saved = f"{out}/svd/factors"
     factors = spark.read.parquet(saved) if storage.exists(spark, saved) else svd_factors(spark, data_dir, k, out)
     films = factors.filter(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), "vec")

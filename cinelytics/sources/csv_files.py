@@ -38,16 +38,17 @@ TAGS_CSV = T.StructType([
 _MISSING = "\0"
 
 
-def _reader(spark: SparkSession, schema: T.StructType):
+def _reader(spark: SparkSession, schema: T.StructType, line_breaks: bool = True):
+    """A reader for files with a header; one file is read by many tasks only without line breaks in its fields."""
     return (spark.read.schema(schema).option("header", True)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", line_breaks)
             .option("nullValue", _MISSING).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ratings export as (user_id, movie_id, rating, rated_at); a missing timestamp stays null."""
-    df = _reader(spark, RATINGS_CSV).csv(path)
+    df = _reader(spark, RATINGS_CSV, line_breaks=False).csv(path)
     return df.select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"),
                      "rating", F.timestamp_seconds("timestamp").alias("rated_at"))
 

@@ -58,6 +58,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def newest_first(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``, the one changed last first; none when it does not exist."""
+    fs, p, _ = _fs(spark, path)
+    found = [s for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return [s.getPath().toString() for s in sorted(found, key=lambda s: -s.getModificationTime())]
+
+
 def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new folder and move it to ``path`` in one step.
 

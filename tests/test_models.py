@@ -142,6 +142,29 @@ def test_quality_does_not_depend_on_the_number_of_blocks(spark, sf001):
     labelled.unpersist()
 
 
+def test_layer_gradients_are_summed_over_all_blocks(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(103, 11)).astype("<f4")
+    layers = embeddings.init_layers(1, 3.0)
+    pred, acts = embeddings.mlp_forward(rows[:, :-1].astype(float), layers)
+    full = embeddings._flatten(embeddings.mlp_backward(acts, layers, 2 * (pred - rows[:, -1]) / len(rows))[0])
+    for edges in ([0, 103], [0, 40, 41, 44, 103]):
+        parts = [rows[lo:hi] for lo, hi in zip(edges, edges[1:])]
+        table = spark.createDataFrame([("rows", bytearray(p.tobytes())) for p in parts], "kind string, inputs binary")
+        total = sum(embeddings._layer_gradient(table, layers, 11, step) *
+                    sum(len(p[step::embeddings.LAYER_STEPS]) for p in parts)
+                    for step in range(embeddings.LAYER_STEPS) if any(len(p[step:]) for p in parts))
+        assert np.allclose(total / len(rows), full)
+
+
+def test_training_goes_on_from_an_earlier_model(spark, planted):
+    fit, val, _ = _split(spark, planted)
+    first = embeddings.fit_embeddings(fit.filter("user_id != 1"), "dot", validation=val, epochs=4)
+    more = embeddings.fit_embeddings(fit, "dot", validation=val, epochs=1, start=first)
+    assert more.history[0]["val_loss"] < first.history[0]["val_loss"]
+    assert more.users.count() == fit.select("user_id").distinct().count() > first.users.count()
+
+
 # Columns of every model job.
 JOBS = {
     "svd_spectrum": "rank singular_value", "approx_svd_spectrum": "rank singular_value", "svd_factors": "kind id vec",
