@@ -192,10 +192,12 @@ def compare_versions(rows: DataFrame, ranks: np.ndarray) -> DataFrame:
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``: the
     likeness of the text to its edited version and to the text of the row that
     follows in the same partition, null for a partition's last row.  Comparing
-    along the order that the rows already have takes no further shuffle.
+    along the order that the rows already have takes no further shuffle.  Null
+    texts count as empty; input columns with the names of results are replaced.
     """
     ensure_package(rows.sparkSession)
-    kept = [f for f in rows.schema.fields if f.name not in ("text", "edited_text")]
+    made_here = ("fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    kept = [f for f in rows.schema.fields if f.name not in ("text", "edited_text", *made_here)]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "fingerprint string",
                         "edited_fingerprint string", "near_edited double", "near_next double"])
 

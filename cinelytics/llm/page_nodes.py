@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
 
+# A tag without an end stops at the next one, so that broken pages take no longer than others.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|title|textarea|select|button|iframe|object)\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    r"|<(script|style|noscript|template|svg|title|textarea|select|button|iframe|object)\b(?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+"
+    r"(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"<]*(?:<[^\"<]*){0,9}\"|'[^'<]*(?:<[^'<]*){0,9}')*+)(?:>|(?=[<\"']))"
+    r"|<[!?][^<>]*(?:>|(?=<))", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKS = re.compile(r"[.,;:!?]")
@@ -66,9 +69,21 @@ def read_page(html: str) -> Page:
     """
     page = Page()
     open_tags, open_nodes = ["body"], [0]
+    n_open = Counter()  # by tag, as pages can be nested deeply
     parts: list[str] = []
     linked = links = at = 0
 
+    def close(first: int) -> None:
+        """Close the open elements from number ``first`` on."""
+        n_open.subtract(open_tags[first:])
+        del open_tags[first:], open_nodes[first:]
+
+    def close_last(tag: str) -> None:
+        at = len(open_tags) - 1
+        while open_tags[at] != tag:
+            at -= 1
+        close(at)
+
     def finish() -> None:
         nonlocal linked
         text = "".join(parts)
@@ -97,24 +112,20 @@ def read_page(html: str) -> Page:
                 parts.append(" ")
             continue
         if token[2]:
-            if tag in open_tags[1:]:
+            if n_open[tag] > 0:
                 finish()
-                while open_tags.pop() != tag:
-                    open_nodes.pop()
-                open_nodes.pop()
+                close_last(tag)
             continue
         finish()
         if tag in ("html", "body"):
             continue
-        if "p" in open_tags:  # a block ends an open paragraph
-            while open_tags.pop() != "p":
-                open_nodes.pop()
-            open_nodes.pop()
+        if n_open["p"] > 0:  # a block ends an open paragraph
+            close_last("p")
         closes = _CLOSES.get(tag)
-        if closes:
+        if closes and any(n_open[t] > 0 for t in closes):
             for k in range(len(open_tags) - 1, 0, -1):
                 if open_tags[k] in closes:
-                    del open_tags[k:], open_nodes[k:]
+                    close(k)
                     break
                 if open_tags[k] in _WALLS:
                     break
@@ -132,6 +143,7 @@ def read_page(html: str) -> Page:
         page.attributes.append(token[4])
         if tag not in _EMPTY:
             open_tags.append(tag)
+            n_open[tag] += 1
             open_nodes.append(len(page.parent) - 1)
     parts.append(html[at:])
     finish()

@@ -8,7 +8,7 @@ chain of such links.  A block of one address blocks all its aliases, except
 those that a rule explicitly allows.
 
 Addresses are compared without scheme, fragment, tracking parameters, a
-``www.`` or ``m.`` before the host and a slash at the end, since sites redirect
+``www.`` or ``m.`` before a host of two or more names and a slash at the end, since sites redirect
 between these forms without a link in the page.
 """
 
@@ -47,13 +47,13 @@ def _resource(url: Column) -> Column:
     """The form in which addresses are compared; null without ``://``."""
     host, path = host_and_path(url)
     query = F.regexp_replace(F.regexp_extract(url, r"^[^#?]*(\?[^#]*)", 1), _TRACKING, "")
-    return F.when(host != "", F.concat(F.regexp_replace(host, r"^(?:www|m)\.", ""), F.regexp_replace(path, "/+$", ""),
+    return F.when(host != "", F.concat(F.regexp_replace(host, r"^(?:www|m)\.(?=[^.]+\.)", ""), F.regexp_replace(path, "/+$", ""),
                                        F.regexp_replace(query, "[?&]$", "")))
 
 
 def _link_targets(url: Column, html: Column) -> Column:
     """Absolute addresses of the page's canonical links and its refresh redirects."""
-    tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
+    tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(r"(?i)<(?:link|meta)\b[^<>]*>"), F.lit(0))
     href = r"""(?i)\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
     goes_to = r"""(?i)\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*["']?\s*([^"'\s>]+)"""
     named = F.transform(tags, lambda t: F.when(t.rlike(r"""(?i)\brel\s*=\s*["']?canonical\b"""), F.regexp_extract(t, href, 1))

@@ -138,7 +138,12 @@ def read_archive(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or address, and the path in it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", path))
+    return fs.FileSystem.from_uri(_address(path))
+
+
+def _address(path: str) -> str:
+    """A path or address as PyArrow names it; Hadoop has names of its own for S3."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/*", "file:///", path))
 
 
 def _repeats(pages: DataFrame, least_bytes: int) -> DataFrame:
@@ -225,6 +230,6 @@ def read_pages(archives: DataFrame) -> DataFrame:
                 if part:
                     yield pa.RecordBatch.from_pylist(part, schema=schema)
 
-    spread = archives.select("path").repartition(F.col("path"))
+    spread = archives.select("path").repartition(max(1, archives.count()))  # a number keeps Spark from merging them
     return spread.mapInArrow(run, "page_id long, url string, record_type string, refers_to long, "
                                   "payload_digest string, payload binary")

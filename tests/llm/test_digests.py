@@ -45,7 +45,7 @@ def test_odd_rows_and_following_rows(spark, odd_docs, no_docs):
     assert prints[prints.doc_id.isin([1, 2])].fingerprint.tolist() == ["", ""]
     assert prints[prints.doc_id.isin([4, 5])].fingerprint.nunique() == 1
     texts = [random_text(8, 700).decode(), random_text(8, 700).decode(), random_text(9, 700).decode()]
-    rows = documents(spark, texts).selectExpr("doc_id", "text", "text as edited_text").coalesce(1)
+    rows = documents(spark, texts).selectExpr("doc_id", "text", "text as edited_text", "'old' as fingerprint").coalesce(1)
     got = d.compare_versions(rows, ranks).orderBy("doc_id").collect()
     assert [r.near_edited for r in got] == [1, 1, 1]
     assert got[0].near_next == 1 and got[1].near_next < 0.3 and got[2].near_next is None

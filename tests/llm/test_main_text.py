@@ -1,4 +1,5 @@
 import os
+import time
 from random import Random
 
 import numpy as np
@@ -91,3 +92,12 @@ def test_odd_rows(spark, pages, model):
     assert got.text[0] == "" and got.text[1] == "" and got.text[5].startswith("A story")
     assert m.extract(odd.limit(0), model).count() == 0
     assert m.extract(odd.limit(1), m.fit(odd.limit(0))).count() == 1
+
+
+@pytest.mark.parametrize("broken", ["<title", "<link ", '<a x="', "<a x='", "<!", '<a "<a" ', '<div class="', "<p ", "<td>",
+                                    "<div>", "</div"])
+def test_broken_pages_take_no_longer_than_others(broken):
+    """A megabyte of a tag that never ends, made up for the test."""
+    began = time.process_time()
+    page = read_page("<p>Hello there</p>" + broken * (1_000_000 // len(broken)))
+    assert page.texts[0] == "Hello there" and time.process_time() - began < 8

@@ -1,4 +1,8 @@
-from cinelytics.llm.url_rules import judge
+import time
+
+from pyspark.sql import functions as F
+
+from cinelytics.llm.url_rules import _resource, judge
 
 RULES = [("org", "/", "allow"), ("bad.org", "/x/", "block"), ("com", "/de/", "block"), ("com", "/de/ok", "allow")]
 
@@ -40,3 +44,18 @@ def test_blocks_reach_aliases_over_chains(spark):
 
 def test_empty_table(spark):
     assert verdicts(spark, []) == {}
+
+
+def test_short_hosts_keep_their_names(spark):
+    got = verdicts(spark, [("http://m.com/de/a", ""), ("http://www.com/b", ""), ("http://www.net/c", ""), ("http://m.net/c", "")])
+    assert [got[k][3] for k in range(4)] == ["block", "allow", "allow", "allow"]
+    names = spark.createDataFrame([("http://www.com/a",), ("http://m.com/a",), ("http://www.a.com/a",), ("http://a.com/a",)],
+                                  "u string").select(_resource(F.col("u")))
+    assert [r[0] for r in names.collect()] == ["www.com/a", "m.com/a", "a.com/a", "a.com/a"]
+
+
+def test_unclosed_tags_take_no_longer_than_others(spark):
+    """Half a megabyte of links that never end, made up for the test."""
+    began = time.monotonic()
+    assert verdicts(spark, [("http://a.net/b", "<link " * 90_000)])[0][3] == "allow"
+    assert time.monotonic() - began < 30

@@ -1,6 +1,7 @@
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelytics.llm import warc
 from cinelytics.llm.scratch import scratch_folder
@@ -41,3 +42,12 @@ def test_pages_with_equal_content_become_revisits(spark):
     large = warc.read_pages(warc.write_pages(pages, scratch_folder(spark, "t"), least_bytes=4))
     assert large.filter("record_type = 'revisit'").count() == 2
     assert warc.read_pages(warc.write_pages(pages.limit(0), scratch_folder(spark, "t"))).count() == 0
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(40).selectExpr("id as page_id", "'http://x' as url", "cast(id as string) as html").repartition(20)
+    archives = warc.write_pages(pages, scratch_folder(spark, "t"))
+    read = warc.read_pages(archives)
+    assert archives.count() > 4 and read.select(F.spark_partition_id()).distinct().count() > 4
+    assert sorted(r.page_id for r in read.collect()) == list(range(40))
+    assert warc._address("s3a://bucket/a") == "s3://bucket/a" and warc._address("file:/tmp/a") == "file:///tmp/a"
