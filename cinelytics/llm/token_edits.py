@@ -1,14 +1,16 @@
 """Token counts that follow edits without encoding whole documents again.
 
 A document is kept as a segment tree.  Its leaves are stretches of text that
-begin at a single space before a word, where byte-level BPE always starts a
-new piece, so the token counts of leaves add up to that of the text.  An edit
+begin where byte-level BPE always starts a new piece: at white space after a
+word, or at punctuation after a letter, which texts without spaces have too.
+So the token counts of leaves add up to that of the text.  An edit
 encodes the leaves it touches, and a neighbour only where the edit spoiled the
 boundary to it, and then updates the sums on the way to the root.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,22 +22,24 @@ from cinelytics.runtime import ensure_package
 
 LEAF_CHARS = 256
 EDITS = "array<struct<start:bigint,length:bigint,text:string>>"
+# White space after anything else, or punctuation after a Latin, Cyrillic, Japanese, Chinese or Korean letter.
+_PIECE_START = re.compile(
+    r"(?<=\S)(?=[ \t\r\n])"
+    r"|(?<=[A-Za-zÀ-ÖØ-öа-яА-Яぁ-ゖァ-ヺ一-龥가-힣])(?=[.,:;!?()\"、。，．：；！？「」『』（）・…])")
 _TREE = "text string, leaf_chars array<int>, leaf_tokens array<int>"
 
 
 def _starts_piece(before: str, after: str) -> bool:
     """Whether a new piece always starts between two texts that follow one another."""
-    return len(after) > 1 and after[0] == " " and not after[1].isspace() and not before[-1:].isspace()
+    return bool(before and _PIECE_START.match(before[-1] + after[:1], 1))
 
 
 def cut(text: str) -> list[str]:
     """The leaves of a text, each of at least ``LEAF_CHARS`` characters but the last."""
-    leaves, start, at = [], 0, text.find(" ", LEAF_CHARS)
-    while at >= 0:
-        if _starts_piece(text[at - 1], text[at:at + 2]):
-            leaves.append(text[start:at])
-            start, at = at, at + LEAF_CHARS
-        at = text.find(" ", at + 1)
+    leaves, start = [], 0
+    while found := _PIECE_START.search(text, start + LEAF_CHARS):
+        leaves.append(text[start:found.start()])
+        start = found.start()
     return [*leaves, text[start:]]
 
 

@@ -10,7 +10,7 @@ COUNT = e._counter(default_tokenizer())
 
 def test_random_edits_match_counting_anew():
     rng = random.Random(6)
-    words = ["the", "it's", "\n", "", "été", "x" * 30, "1234", "!?", " ", "\t"]
+    words = ["the", "it's", "\n", "", "été", "x" * 30, "1234", "!?", " ", "\t", "長い文。「次」、", "a\n\nb", "it.'s(x)"]
     for _ in range(40):
         text = " ".join(rng.choice(words) for _ in range(rng.choice([0, 3, 400, 3000])))
         leaves = e.cut(text)
@@ -33,6 +33,15 @@ def test_small_edit_encodes_little():
     assert tree.encoded < 3 * e.LEAF_CHARS
 
 
+def test_small_edit_encodes_little_without_spaces():
+    for text in ["とても長い文章です。次の文、" * 5000, "word\n" * 20_000]:
+        leaves = e.cut(text)
+        tree = e.TokenTree(leaves, [COUNT(x) for x in leaves], COUNT)
+        tree.replace(50_000, 5, "別の")
+        assert tree.encoded < 3 * e.LEAF_CHARS
+        assert tree.tokens[1] == COUNT(text[:50_000] + "別の" + text[50_005:])
+
+
 def test_odd_rows_and_repeated_editing(odd_docs, no_docs):
     edits = F.expr(f"case when doc_id = 8 then null else cast(from_json("
                    f"'[{{\"start\": 3, \"length\": 2, \"text\": \"xy z\"}}, null, {{}}]', '{e.EDITS}') as {e.EDITS}) end")
