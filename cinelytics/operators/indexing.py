@@ -18,6 +18,8 @@ The only data that meets in one place is one count per range.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +54,11 @@ def dense_index(df: DataFrame, col: str, out_col: str, ranges: int | None = None
     integral = dict(ids.dtypes)[col] in ("bigint", "int", "smallint", "tinyint")
     bounds = sorted({int(b) if integral else b for b in sample})
     bucketed = ids.withColumn("_range", _bucket_of(F.col(col), bounds))
-    offsets = (bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset",
-                           F.sum("_n").over(Window.orderBy("_range")
-                                            .rowsBetween(Window.unboundedPreceding, -1)))
-               .select("_range", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset")))
+    counts = {r["_range"]: r["n"] for r in bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets = [0, *accumulate(counts.get(k, 0) for k in range(len(bounds)))]
     within = Window.partitionBy("_range").orderBy(col)
-    return (bucketed.withColumn("_pos", F.row_number().over(within))
-            .join(F.broadcast(offsets), "_range")
-            .select(col, (F.col("_offset") + F.col("_pos") - 1).cast("bigint").alias(out_col)))
+    return bucketed.select(
+        col, (F.get(F.lit(offsets), F.col("_range")) + F.row_number().over(within) - 1).cast("bigint").alias(out_col))
 
 
 def movie_index(ratings: DataFrame) -> DataFrame:
