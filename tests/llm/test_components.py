@@ -1,5 +1,6 @@
 import random
 
+from cinelytics.llm import components as module
 from cinelytics.llm.components import components
 
 
@@ -30,3 +31,10 @@ def test_chain_star_and_random_links(spark):
 def test_empty_loops_and_nulls(spark):
     assert found(spark, []) == set()
     assert found(spark, [(1, 1), (2, None), (3, 4), (4, 3)]) == {frozenset({3, 4})}
+
+
+def test_moves_are_put_together_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(module, "stored", lambda df, name, write=module.stored: written.append(name) or write(df, name))
+    assert found(spark, [(k, k + 1) for k in range(60)]) == {frozenset(range(61))}
+    assert written.count("moved") > 2 and written.count("home") == 1
