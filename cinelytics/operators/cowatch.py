@@ -21,9 +21,19 @@ from pyspark.sql import functions as F
 from cinelytics.functions import percent
 
 
+LARGE_CATALOGUE = 200_000  # films; smaller catalogues may be sent to every task
+
+
 def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every rating row of a catalogued film with its title and genres."""
-    return (ratings.join(movies.select("movie_id", "title", "genres"), "movie_id")
+    """Every rating row of a catalogued film with its title and genres.
+
+    Tasks hold their share of a large catalogue and let the ratings pass by;
+    sorting both sides would take memory for the ratings, too.
+    """
+    films = movies.select("movie_id", "title", "genres")
+    if movies.limit(LARGE_CATALOGUE + 1).count() > LARGE_CATALOGUE:
+        films = films.hint("shuffle_hash")
+    return (ratings.join(films, "movie_id")
             .select("user_id", "movie_id", "rating", "rated_at", "loaded_at", "title", "genres"))
 
 
