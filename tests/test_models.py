@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,20 @@ def test_layer_gradients_are_summed_over_all_blocks(spark):
         assert np.allclose(total / len(rows), full)
 
 
+def test_each_row_passes_the_layers_once_in_a_turn(monkeypatch):
+    rng = np.random.default_rng(6)
+    n, passed, forward = 1200, [], embeddings.mlp_forward
+    rows = pa.table({"block": pa.array([0] * n, pa.int32()), "own": np.arange(n) % 30, "other": np.arange(n) % 70,
+                     "rating": rng.integers(1, 6, n).astype(float), "held": np.arange(n) % 4 == 0})
+    vectors = pa.table({"place": [*range(30), *range(70)], "is_own": [True] * 30 + [False] * 70,
+                        **{f"v_{i}": rng.normal(size=100) for i in range(5)}})
+    monkeypatch.setattr(embeddings, "mlp_forward", lambda x, layers: passed.append(len(x)) or forward(x, layers))
+    turn = embeddings._block_turn("movie", embeddings.init_layers(1, 3.0), 5, 1, 0.02, 500, 1, 0.0, False)
+    kinds = turn(embeddings._pack_block(rows), vectors).column("kind").to_pylist()
+    assert sum(passed) == n * 3 // 4  # held-out rows are only measured, and not in this turn
+    assert set(kinds) == {"movie", "rows"}
+
+
 def test_training_goes_on_from_an_earlier_model(spark, planted):
     fit, val, _ = _split(spark, planted)
     first = embeddings.fit_embeddings(fit.filter("user_id != 1"), "dot", validation=val, epochs=4)
